@@ -80,8 +80,8 @@ def impute_from_group(
     ``method='window'`` is the direct ``MAX() OVER (PARTITION BY by)`` form. It
     sends each group to one task, which is slow when a few groups hold most of
     the rows. ``method='lookup'`` (the default) aggregates the donors with a
-    map-side partial aggregate and joins them back, broadcast when the donor
-    table is proven small.
+    map-side partial aggregate, writes them to the checkpoint folder and joins
+    them back; the planner broadcasts them when their measured size is small.
     """
     if method == "window":
         donor = F.max(col).over(Window.partitionBy(by))
@@ -98,27 +98,29 @@ def pair_donors(
     """Donor table for repairing pairs of columns that identify each other.
 
     One row per (target column, partner value): ``donor`` is the greatest
-    non-null value of the target among rows carrying that partner value. All
-    directions are computed in one scan and one partial aggregate by stacking
-    (target, partner, value) sightings. With ``both_ways`` a pair (a, b) fills
-    b from a and a from b; otherwise only b from a. Partner and value columns
-    of all pairs must share one type.
+    non-null value of the target among rows carrying that partner value. With
+    ``both_ways`` a pair (a, b) fills b from a and a from b; otherwise only b
+    from a. Partner and value columns of all pairs must share one type.
+
+    Each direction reads just its two columns. A hash-based ``distinct`` of
+    (partner, value) runs first, with map-side combining, so the string
+    ``MAX`` (a sort-based aggregate in Spark) only sees the few distinct
+    pairs, however many rows share one partner value.
     """
-    sightings = []
+    parts = []
     for code, name in pairs:
         directions = [(name, code), (code, name)] if both_ways else [(name, code)]
         for target, partner in directions:
-            sightings.append(
-                F.struct(
-                    F.lit(target).alias("target"),
-                    F.col(partner).alias("partner"),
-                    F.col(target).alias("value"),
-                )
+            seen = df.where(F.col(target).isNotNull())
+            if not null_group:
+                seen = seen.where(F.col(partner).isNotNull())
+            pairs_seen = seen.select(F.col(partner).alias("partner"), F.col(target).alias("value")).distinct()
+            parts.append(
+                pairs_seen.groupBy("partner")
+                .agg(F.max("value").alias("donor"))
+                .select(F.lit(target).alias("target"), "partner", "donor")
             )
-    stacked = df.select(F.inline(F.array(*sightings))).where(F.col("value").isNotNull())
-    if not null_group:
-        stacked = stacked.where(F.col("partner").isNotNull())
-    return stacked.groupBy("target", "partner").agg(F.max("value").alias("donor"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def apply_donors(

@@ -79,11 +79,12 @@ def join_dimension(
 ) -> DataFrame:
     """Many-to-one left lookup of dimension attributes; keeps every fact row.
 
-    ``columns`` maps dimension columns to output names. ``small=None`` checks
-    the dimension's size before broadcasting it; ``small=False`` leaves the
-    join to Spark (a shuffle join, or a broadcast chosen by AQE at run time),
-    for dimensions that grow with the data such as cards, or when ``fact`` is
-    already aggregated. ``fact_bounded=True`` says the fact side itself has a
+    ``columns`` maps dimension columns to output names. ``small=None`` first
+    writes the dimension to the checkpoint folder, so the planner broadcasts
+    it only if its measured size is under the broadcast threshold;
+    ``small=False`` leaves the join to Spark as it is (a shuffle join, or a
+    broadcast chosen by AQE at run time), for dimensions that grow with the
+    data such as cards, or when ``fact`` is already aggregated. ``fact_bounded=True`` says the fact side itself has a
     proven small size (a top-k result): it is broadcast instead and the
     dimension is streamed past it.
     """

@@ -2,13 +2,16 @@
 
 A lookup derived from the data (donor values, a station list) is usually
 small, but nothing guarantees it. ``bounded_lookup`` writes it to the
-session's checkpoint folder, counts it, and only then allows a broadcast;
-beyond the limit the join is left to Spark's shuffle joins (with AQE skew
-handling), so results never depend on the lookup fitting in memory.
+session's checkpoint folder and reads it back: the copy's statistics are its
+real file size, so Spark's planner broadcasts it only when it is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
+join (with AQE's skew handling). Callers may pass ``small=True`` only for a
+side with a proven bound (such as a top-k result).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,29 +32,44 @@ def checkpoint_folder(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of executors, unlike a cache or a
-    local checkpoint. The folder comes from the session
-    (``spark.checkpoint.dir``); it must be shared storage on a cluster.
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint and survives the loss
+    of executors, unlike a cache or a local checkpoint. It computes ``df``
+    once (an RDD checkpoint of an unpersisted plan computes it twice), stores
+    it compressed and columnar, and the copy carries file-size statistics, so
+    Spark's own broadcast decisions see its real size. The folder comes from
+    the session (``spark.checkpoint.dir``); on a cluster it is shared storage.
     """
-    if not checkpoint_folder(df):
+    root = checkpoint_folder(df)
+    if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
             "in the session configuration"
         )
-    return df.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/faregate-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materialize a lookup and report whether it is small enough to broadcast."""
+    """Materialize a lookup so that the planner sizes it from its files.
+
+    Returns the copy and ``False`` (no broadcast hint): the broadcast decision
+    is Spark's, made against the copy's measured size. Use ``count_bounded``
+    to decide by a row count instead.
+    """
+    return materialize(df), False
+
+
+def count_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Materialize a lookup and count it against ``max_rows`` (one extra job)."""
     kept = materialize(df)
-    small = kept.limit(max_rows + 1).count() <= max_rows
-    return kept, small
+    return kept, kept.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_side(df: DataFrame, small: bool) -> DataFrame:
-    """Hint a broadcast only for a lookup already proven small."""
+def lookup_side(df: DataFrame, small: bool | None) -> DataFrame:
+    """Hint a broadcast only for a side proven small; otherwise the planner decides."""
     return F.broadcast(df) if small else df
 
 

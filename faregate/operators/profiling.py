@@ -1,13 +1,18 @@
 """Column profiling: counts, distinctness, range and spread of every column.
 
-The table is unpivoted in one scan into (column, typed value) pairs and
-aggregated per column name. Distinct counting then runs as one distributed
-aggregate over (column, value) instead of one ``count(DISTINCT)`` per column,
-which Spark would plan with an ``Expand`` copying every row once per column.
-
-``approx=True`` trades exact distinct counts and medians for sketches
-(HyperLogLog++ and a quantile summary), so every aggregate is a mergeable
-partial aggregate with bounded memory: the variant for large deliveries.
+Two plans, each a single scan:
+
+* One wide global aggregate computes every column's non-null count, range
+  and moments. Without a grouping key it needs no sort, and every function
+  merges partial results, so each task sends one row.
+* Exact distinct counts unpivot the table into (column, typed value) pairs
+  and count distinct pairs per column with hash aggregates, instead of one
+  ``count(DISTINCT)`` per column (which Spark plans with an ``Expand``
+  copying every row once per column).
+
+``approx=True`` replaces exact distinct counts and medians with sketches
+(HyperLogLog++ and a quantile summary) inside the wide aggregate, so memory
+per task is bounded: the variant for large deliveries.
 """
 
 from __future__ import annotations
@@ -45,7 +50,7 @@ def _slot(dt: T.DataType) -> str:
 
 
 def _long_format(df: DataFrame) -> DataFrame:
-    """One row per (input row, column): the value in a slot for its type."""
+    """One row per (input row, non-null column value): the value in a slot for its type."""
     entries = []
     for f in df.schema.fields:
         slot = _slot(f.dataType)
@@ -57,8 +62,28 @@ def _long_format(df: DataFrame) -> DataFrame:
             "t": (c.cast("timestamp_ntz") if slot == "t" else F.lit(None).cast("timestamp_ntz")),
             "day": (c if slot == "day" else F.lit(None).cast("date")),
         }
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), *[v.alias(k) for k, v in values.items()]))
-    return df.select(F.inline(F.array(*entries)))
+        entries.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                c.isNotNull().alias("present"),
+                F.struct(*[v.alias(k) for k, v in values.items()]).alias("value"),
+            )
+        )
+    return df.select(F.inline(F.array(*entries))).where("present").drop("present")
+
+
+def exact_distinct_counts(df: DataFrame) -> DataFrame:
+    """``column_name, distinct_count`` for every column with a non-null value."""
+    pairs = _long_format(df).distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
+def approx_distinct_counts(df: DataFrame) -> DataFrame:
+    """Sketched ``column_name, distinct_count``: one HyperLogLog++ per column name,
+    merged from per-task partial sketches."""
+    return _long_format(df).groupBy("column_name").agg(
+        F.approx_count_distinct("value", APPROX_RSD).alias("distinct_count")
+    )
 
 
 def render_number(x: Column) -> Column:
@@ -68,15 +93,14 @@ def render_number(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).when(short, x.cast("string")).otherwise(plain)
 
 
-def _render(prefix: str) -> Column:
-    """The min or max of a column written as text in its own type."""
-    return F.coalesce(
-        F.col(f"{prefix}_s"),
-        F.col(f"{prefix}_l").cast("string"),
-        render_number(F.col(f"{prefix}_d")),
-        F.date_format(F.col(f"{prefix}_t"), "yyyy-MM-dd HH:mm:ss"),
-        F.col(f"{prefix}_day").cast("string"),
-    )
+def _as_text(c: Column, dt: T.DataType) -> Column:
+    """A column's min or max written as text in its own type."""
+    slot = _slot(dt)
+    if slot == "d":
+        return render_number(c.cast("double"))
+    if slot == "t":
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return c.cast("string")
 
 
 def profile(df: DataFrame, approx: bool = False) -> DataFrame:
@@ -87,53 +111,64 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     ``min``/``max`` are compared in the column's type and written as text;
     ``avg``, ``median`` and the standard deviations cover numeric columns only.
     """
-    spark = df.sparkSession
-    long = _long_format(df)
-    slots = ["s", "l", "d", "t", "day"]
-    present = F.col("s").isNotNull()
-    for s in slots[1:]:
-        present = present | F.col(s).isNotNull()
-    key = F.when(present, F.struct("s", "l", "d", "t", "day"))
-    x = F.coalesce(F.col("l").cast("double"), F.col("d"))
-    if approx:
-        distinct = F.approx_count_distinct(key, APPROX_RSD)
-        median = F.percentile_approx(x, F.lit(0.5), F.lit(APPROX_ACCURACY)).cast("double")
-    else:
-        distinct = F.count_distinct(key)
-        median = F.median(x)
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(present).alias("non_null"),
-        distinct.cast("bigint").alias("distinct_count"),
-        *[F.min(s).alias(f"min_{s}") for s in slots],
-        *[F.max(s).alias(f"max_{s}") for s in slots],
-        F.avg(x).alias("avg"),
-        median.alias("median"),
-        F.stddev_pop(x).alias("std_dev_population"),
-        F.stddev_samp(x).alias("std_dev_sample"),
-    )
-    columns = spark.createDataFrame(
-        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
-        "position int, column_name string, data_type string",
-    )
-    joined = columns.join(stats, "column_name", "left")
-    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
-
-    def share(c: str) -> Column:
-        return F.when(rows > 0, F.col(c) / rows)
-
-    return joined.orderBy("position").select(
+    fields = list(df.schema.fields)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        if _slot(f.dataType) in ("l", "d"):
+            x = c.cast("double")
+            median = F.percentile_approx(x, F.lit(0.5), F.lit(APPROX_ACCURACY)) if approx else F.median(x)
+            aggs += [
+                F.avg(x).alias(f"avg{i}"),
+                median.cast("double").alias(f"med{i}"),
+                F.stddev_pop(x).alias(f"sdp{i}"),
+                F.stddev_samp(x).alias(f"sds{i}"),
+            ]
+    wide = df.agg(*aggs)
+
+    def numeric(name: str, i: int, f: T.StructField) -> Column:
+        if _slot(f.dataType) in ("l", "d"):
+            return F.col(f"{name}{i}").cast("double")
+        return F.lit(None).cast("double")
+
+    entries = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("__rows").cast("bigint").alias("row_count"),
+            F.col(f"n{i}").cast("bigint").alias("non_null"),
+            _as_text(F.col(f"lo{i}"), f.dataType).alias("min"),
+            _as_text(F.col(f"hi{i}"), f.dataType).alias("max"),
+            numeric("avg", i, f).alias("avg"),
+            numeric("med", i, f).alias("median"),
+            numeric("sdp", i, f).alias("std_dev_population"),
+            numeric("sds", i, f).alias("std_dev_sample"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    per_column = wide.select(F.inline(F.array(*entries)))
+    distinct_counts = approx_distinct_counts(df) if approx else exact_distinct_counts(df)
+    counted = per_column.join(distinct_counts, "column_name", "left")
+    rows = F.col("row_count")
+    distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
+
+    def share(c: Column) -> Column:
+        return F.when(rows > 0, c / rows).cast("double")
+
+    return counted.orderBy("position").select(
         "column_name",
         "data_type",
-        rows.alias("row_count"),
-        share("non_null").cast("double").alias("not_null_proportion"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
-        share("distinct_count").cast("double").alias("distinct_proportion"),
-        (F.coalesce(F.col("distinct_count"), F.lit(0)) == rows).alias("is_unique"),
-        _render("min").alias("min"),
-        _render("max").alias("max"),
-        F.col("avg").cast("double").alias("avg"),
-        F.col("median").cast("double").alias("median"),
-        F.col("std_dev_population").cast("double").alias("std_dev_population"),
-        F.col("std_dev_sample").cast("double").alias("std_dev_sample"),
+        "row_count",
+        share(F.col("non_null")).alias("not_null_proportion"),
+        distinct.alias("distinct_count"),
+        share(distinct).alias("distinct_proportion"),
+        (distinct == rows).alias("is_unique"),
+        "min",
+        "max",
+        "avg",
+        "median",
+        "std_dev_population",
+        "std_dev_sample",
     )

@@ -64,9 +64,10 @@ def orphans(
 
     Written as a left anti join, not ``NOT IN``: a NULL parent key neither
     matches nor blocks a match, an empty parent makes every non-null child an
-    orphan, and repeated child rows stay repeated. ``small=None`` checks the
-    parent's size and broadcasts it when small; ``False`` leaves the choice
-    to Spark (table statistics and AQE).
+    orphan, and repeated child rows stay repeated. ``small=None`` writes the
+    parent's keys to the checkpoint folder so the planner sizes them before
+    choosing a broadcast; ``False`` leaves the choice to Spark as it is
+    (table statistics and AQE).
     """
     keys = parent.where(F.col(field_name).isNotNull()).select(F.col(field_name).alias("__parent_key"))
     if small is None:
