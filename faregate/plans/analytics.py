@@ -55,7 +55,7 @@ def busiest_corridors(fct_corridor: DataFrame, dim_corridor: DataFrame, k: int =
     named = join_dimension(
         best, dim_corridor, "corridor_id", "corridor_id", {"corridor_name": "corridor_name"}, fact_bounded=True
     )
-    return named.select("corridor_id", "corridor_name", "trips")
+    return named.select("corridor_id", "corridor_name", "trips").orderBy(F.desc("trips"), "corridor_id")
 
 
 STOP_ROLES = {"tap_in": {"station_id": "tap_in_id"}, "tap_out": {"station_id": "tap_out_id"}}
@@ -74,7 +74,7 @@ def busiest_stops(fct: DataFrame, dim_station: DataFrame, role: str = "tap_in",
     named = join_dimension(
         best, dim_station, "station_id", "station_id", {"station_name": "station_name"}, fact_bounded=True
     )
-    return named.select("station_id", "station_name", "taps")
+    return named.select("station_id", "station_name", "taps").orderBy(F.desc("taps"), "station_id")
 
 
 def origin_destination_trips(fct: DataFrame) -> DataFrame:
