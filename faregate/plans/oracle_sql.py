@@ -383,6 +383,161 @@ HAVING COUNT(DISTINCT transID) + MAX(CASE WHEN transID IS NULL THEN 1 ELSE 0 END
 
 BRONZE_OVERWRITE_SQL = "SELECT * FROM taps"
 
+STATION_GEO_CTE = """station_geo AS (
+  SELECT station_id, station_name, station_latitude, station_longitude FROM station
+)"""
+
+# (model, column, test) of every declared check, with the relation that
+# holds the model in each shape and, for relationships, the parent.
+CHECKS = [
+    ("staging", "transaction_id", "unique"),
+    ("staging", "transaction_id", "not_null"),
+    ("staging", "card_id", "not_null"),
+    ("staging", "payment_amount", "not_null"),
+    ("staging", "card_bank_name", "not_null"),
+    ("staging", "customer_gender", "accepted_values"),
+    ("dim_cards", "card_id", "unique"),
+    ("dim_cards", "card_id", "not_null"),
+    ("dim_station", "station_id", "unique"),
+    ("dim_station", "station_id", "not_null"),
+    ("dim_date", "date_key", "unique"),
+    ("dim_date", "date_key", "not_null"),
+    ("fct_transaction", "transaction_id", "unique"),
+    ("fct_transaction", "transaction_id", "not_null"),
+    ("fct_transaction", "customer_gender", "accepted_values"),
+    ("fct_transaction", "tap_in_id", "not_null"),
+    ("fct_transaction", "tap_in_id", "relationships_not_null_safe"),
+    ("fct_transaction", "tap_out_id", "not_null"),
+    ("fct_transaction", "tap_out_id", "relationships_not_null_safe"),
+    ("fct_transaction", "date_key", "not_null"),
+    ("fct_transaction", "date_key", "relationships"),
+    ("fct_transaction", "payment_amount", "not_null"),
+]
+# Checks only the normalized shape has.
+NORMALIZED_ONLY_CHECKS = [
+    ("dim_corridor", "corridor_id", "unique"),
+    ("dim_corridor", "corridor_id", "not_null"),
+    ("fct_transaction", "corridor_id", "not_null"),
+    ("fct_transaction", "corridor_id", "relationships"),
+    ("fct_transaction", "card_id", "relationships"),
+]
+PARENTS = {
+    "tap_in_id": ("dim_station", "station_id"),
+    "tap_out_id": ("dim_station", "station_id"),
+    "date_key": ("dim_date", "date_key"),
+    "corridor_id": ("dim_corridor", "corridor_id"),
+    "card_id": ("dim_cards", "card_id"),
+}
+STAR_RELATIONS = {
+    "staging": "staging", "dim_cards": "cards", "dim_station": "station", "dim_date": "calendar",
+    "fct_transaction": "fct", "dim_corridor": "corridor",
+}
+NORMALIZED_RELATIONS = {**STAR_RELATIONS, "dim_station": "station_geo", "fct_transaction": "fct_corridor"}
+
+
+def _failures(relations: dict[str, str], model: str, col: str, test: str) -> str:
+    t = relations[model]
+    if test == "unique":
+        return f"(SELECT COUNT(*) FROM (SELECT {col} FROM {t} WHERE {col} IS NOT NULL GROUP BY {col} HAVING COUNT(*) > 1))"
+    if test == "not_null":
+        return f"(SELECT COUNT(*) FROM {t} WHERE {col} IS NULL)"
+    if test == "accepted_values":
+        return (f"(SELECT COUNT(DISTINCT {col}) FROM {t} WHERE {col} IS NOT NULL "
+                f"AND {col} NOT IN ('M', 'F'))")
+    parent, field = PARENTS[col]
+    p = relations[parent]
+    return (f"(SELECT COUNT(*) FROM {t} f WHERE f.{col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {p} p WHERE p.{field} = f.{col}))")
+
+
+def _failing_values(relations: dict[str, str], model: str, col: str, test: str) -> str:
+    t = relations[model]
+    key = f"'{model}' AS model, '{col}' AS column_name, '{test}' AS test"
+    if test == "unique":
+        return (f"SELECT {key}, CAST({col} AS VARCHAR) AS offending_value, COUNT(*) AS failing_rows FROM {t} "
+                f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING COUNT(*) > 1")
+    if test == "not_null":
+        return (f"SELECT {key}, CAST(NULL AS VARCHAR), COUNT(*) FROM {t} WHERE {col} IS NULL "
+                f"HAVING COUNT(*) > 0")
+    return (f"SELECT {key}, CAST({col} AS VARCHAR), COUNT(*) FROM {t} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN ('M', 'F') GROUP BY {col}")
+
+
+def _refresh_sql(staging_ctes: str, relations: dict[str, str], suite: str) -> str:
+    """The refresh report: every rule of the suite with its failures and status."""
+    checks = CHECKS + (NORMALIZED_ONLY_CHECKS if suite == "normalized" else [])
+    counts = "\n  UNION ALL ".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, '{t}' AS test, {_failures(relations, m, c, t)} AS failures"
+        for m, c, t in checks
+    )
+    return f"""WITH {staging_ctes},
+{GOLD_CTES},
+{STATION_GEO_CTE},
+counts AS (
+  {counts}
+),
+checked AS (
+  SELECT r.rule_id, r.model, r.column_name, r.test, r.severity, CAST(c.failures AS BIGINT) AS failures
+  FROM check_rules r JOIN counts c USING (model, column_name, test)
+  WHERE list_contains(r.suites, '{suite}')
+),
+gate AS (
+  SELECT COALESCE(bool_or(model = 'staging' AND severity = 'error' AND failures > 0), false) AS closed FROM checked
+)
+SELECT rule_id, model, column_name, test, severity,
+  CASE WHEN model <> 'staging' AND (SELECT closed FROM gate) THEN NULL ELSE failures END AS failures,
+  CASE WHEN model <> 'staging' AND (SELECT closed FROM gate) THEN 'skipped'
+       WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM checked"""
+
+
+DAILY_REFRESH_SQL = _refresh_sql(STAGING_CTES, STAR_RELATIONS, "star")
+DAILY_REFRESH_CORRECTED_SQL = _refresh_sql(STAGING_CORRECTED_CTES, STAR_RELATIONS, "star")
+DAILY_REFRESH_NORMALIZED_SQL = _refresh_sql(STAGING_CTES, NORMALIZED_RELATIONS, "normalized")
+
+CHECK_FAILURE_AUDIT_SQL = _with(
+    f"{STAGING_CTES},\n{GOLD_CTES},\nfailing AS (\n  "
+    + "\n  UNION ALL ".join(
+        _failing_values(STAR_RELATIONS, m, c, t) for m, c, t in CHECKS
+        if t not in ("relationships", "relationships_not_null_safe")
+    )
+    + "\n)",
+    """SELECT r.rule_id, f.offending_value, CAST(f.failing_rows AS BIGINT) AS failing_rows
+FROM check_rules r JOIN failing f USING (model, column_name, test)
+WHERE list_contains(r.suites, 'star') AND r.store_failures""",
+)
+
+
+def _profile_column(name: str, kind: str) -> str:
+    numeric = kind in ("bigint", "int", "double")
+    if kind == "timestamp_ntz":
+        lo, hi = f"strftime(MIN({name}), '%Y-%m-%d %H:%M:%S')", f"strftime(MAX({name}), '%Y-%m-%d %H:%M:%S')"
+    else:
+        lo, hi = f"CAST(MIN({name}) AS VARCHAR)", f"CAST(MAX({name}) AS VARCHAR)"
+    x = f"CAST({name} AS DOUBLE)"
+    parts = [f"AVG({x})", f"CAST(MEDIAN({x}) AS DOUBLE)", f"STDDEV_POP({x})", f"STDDEV_SAMP({x})"]
+    if not numeric:
+        parts = ["CAST(NULL AS DOUBLE)"] * 4
+    names = ["avg", "median", "std_dev_population", "std_dev_sample"]
+    stats = ", ".join(f"{e} AS {n}" for e, n in zip(parts, names))
+    return (f"SELECT '{name}' AS column_name, '{kind}' AS data_type, COUNT(*) AS row_count, "
+            f"COUNT({name}) / COUNT(*) AS not_null_proportion, COUNT(DISTINCT {name}) AS distinct_count, "
+            f"COUNT(DISTINCT {name}) / COUNT(*) AS distinct_proportion, COUNT(DISTINCT {name}) = COUNT(*) AS is_unique, "
+            f"{lo} AS min, {hi} AS max, {stats} FROM taps")
+
+
+RAW_TYPES = [
+    "string", "bigint", "string", "string", "string", "int", "string", "string", "int", "string", "string",
+    "double", "double", "int", "timestamp_ntz", "string", "string", "double", "double", "int", "timestamp_ntz",
+    "double",
+]
+PROFILE_BRONZE_SQL = "\nUNION ALL\n".join(_profile_column(n, k) for n, k in zip(RAW, RAW_TYPES))
+
+STREAM_DAILY_REVENUE_SQL = """SELECT CAST(tapInTime AS DATE) AS date_key,
+  CAST(SUM(COALESCE(CAST(trunc(payAmount) AS INTEGER), 0)) AS BIGINT) AS revenue, COUNT(*) AS trips
+FROM (SELECT DISTINCT * FROM taps WHERE payCardID IS NOT NULL AND tapInTime IS NOT NULL)
+GROUP BY 1"""
+
 # Query name -> oracle SQL.
 ORACLE_SQL = {
     "stage_trips": STAGE_TRIPS_SQL,
@@ -429,4 +584,10 @@ ORACLE_SQL = {
     "imputation_report": IMPUTATION_REPORT_SQL,
     "card_trip_loss": CARD_TRIP_LOSS_SQL,
     "bronze_overwrite": BRONZE_OVERWRITE_SQL,
+    "daily_refresh": DAILY_REFRESH_SQL,
+    "daily_refresh_corrected": DAILY_REFRESH_CORRECTED_SQL,
+    "daily_refresh_normalized": DAILY_REFRESH_NORMALIZED_SQL,
+    "check_failure_audit": CHECK_FAILURE_AUDIT_SQL,
+    "profile_bronze": PROFILE_BRONZE_SQL,
+    "stream_daily_revenue": STREAM_DAILY_REVENUE_SQL,
 }
