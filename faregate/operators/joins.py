@@ -11,8 +11,10 @@ side with a proven bound (such as a top-k result).
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,33 @@ def checkpoint_folder(df: DataFrame) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def intermediate_copies(spark) -> Iterator[list[str]]:
+    """Remove, on exit, the copies that ``materialize`` wrote inside the block.
+
+    For jobs whose results do not read those copies afterwards (written
+    tables, or small results already on the driver). Only folders this
+    process created in the block are deleted.
+    """
+    made: list[str] = []
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -49,6 +78,9 @@ def materialize(df: DataFrame) -> DataFrame:
         )
     path = f"{root.rstrip('/')}/faregate-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -17,10 +17,12 @@ per task is bounded: the variant for large deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faregate.operators.joins import materialize
+
 PROFILE_COLUMNS = [
     "column_name", "data_type", "row_count", "not_null_proportion", "distinct_count",
     "distinct_proportion", "is_unique", "min", "max", "avg", "median",
@@ -78,6 +80,56 @@ def exact_distinct_counts(df: DataFrame) -> DataFrame:
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
 
 
+def exact_medians(df: DataFrame) -> DataFrame:
+    """``column_name, median`` of every numeric column, exactly, without one task
+    ever holding a whole column.
+
+    Values are reduced to a frequency table per (column, value) with hash
+    aggregates, range-partitioned by (column, value) and written to the
+    checkpoint folder with their range number. Each range's row count gives
+    the offset of the next one (a table of ranges by columns), a running
+    count inside each range then gives every value's rank, and the one or
+    two values at the middle ranks make the median (the mean of the two
+    middle values for an even count).
+    """
+    numeric = [f for f in df.schema.fields if _slot(f.dataType) in ("l", "d")]
+    if not numeric:
+        return df.sparkSession.createDataFrame([], "column_name string, median double")
+    entries = [
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("double").alias("x"))
+        for f in numeric
+    ]
+    values = df.select(F.inline(F.array(*entries))).where(F.col("x").isNotNull())
+    freq = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = materialize(
+        freq.repartitionByRange("column_name", "x").withColumn("part", F.spark_partition_id())
+    )
+    per_part = ranged.groupBy("column_name", "part").agg(F.sum("n").alias("part_n"))
+    by_part = Window.partitionBy("column_name").orderBy("part")
+    offsets = per_part.select(
+        "column_name",
+        "part",
+        (F.sum("part_n").over(by_part) - F.col("part_n")).alias("before"),
+        F.sum("part_n").over(Window.partitionBy("column_name")).alias("total"),
+    )
+    within = Window.partitionBy("column_name", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(offsets, ["column_name", "part"]).select(
+        "column_name", "x", "n", "total", (F.col("before") + F.sum("n").over(within)).alias("upto")
+    )
+    low = F.floor((F.col("total") + 1) / 2)
+    high = F.floor(F.col("total") / 2) + 1
+    at_low, at_high = _holds_rank(low), _holds_rank(high)
+    middle = ranked.where(at_low | at_high)
+    return middle.groupBy("column_name").agg(
+        ((F.max(F.when(at_low, F.col("x"))) + F.max(F.when(at_high, F.col("x")))) / 2).alias("median")
+    )
+
+
+def _holds_rank(rank: Column) -> Column:
+    """True on the frequency row whose value occupies the 1-based ``rank``."""
+    return (F.col("upto") - F.col("n") < rank) & (rank <= F.col("upto"))
+
+
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Sketched ``column_name, distinct_count``: one HyperLogLog++ per column name,
     merged from per-task partial sketches."""
@@ -118,13 +170,13 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
         aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         if _slot(f.dataType) in ("l", "d"):
             x = c.cast("double")
-            median = F.percentile_approx(x, F.lit(0.5), F.lit(APPROX_ACCURACY)) if approx else F.median(x)
             aggs += [
                 F.avg(x).alias(f"avg{i}"),
-                median.cast("double").alias(f"med{i}"),
                 F.stddev_pop(x).alias(f"sdp{i}"),
                 F.stddev_samp(x).alias(f"sds{i}"),
             ]
+            if approx:
+                aggs.append(F.percentile_approx(x, F.lit(0.5), F.lit(APPROX_ACCURACY)).cast("double").alias(f"med{i}"))
     wide = df.agg(*aggs)
 
     def numeric(name: str, i: int, f: T.StructField) -> Column:
@@ -142,7 +194,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
             _as_text(F.col(f"lo{i}"), f.dataType).alias("min"),
             _as_text(F.col(f"hi{i}"), f.dataType).alias("max"),
             numeric("avg", i, f).alias("avg"),
-            numeric("med", i, f).alias("median"),
+            (numeric("med", i, f) if approx else F.lit(None).cast("double")).alias("sketched_median"),
             numeric("sdp", i, f).alias("std_dev_population"),
             numeric("sds", i, f).alias("std_dev_sample"),
         )
@@ -151,6 +203,10 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     per_column = wide.select(F.inline(F.array(*entries)))
     distinct_counts = approx_distinct_counts(df) if approx else exact_distinct_counts(df)
     counted = per_column.join(distinct_counts, "column_name", "left")
+    if approx:
+        counted = counted.withColumn("median", F.col("sketched_median"))
+    else:
+        counted = counted.join(exact_medians(df), "column_name", "left")
     rows = F.col("row_count")
     distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
 
@@ -168,7 +224,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
         "min",
         "max",
         "avg",
-        "median",
+        F.col("median").cast("double").alias("median"),
         "std_dev_population",
         "std_dev_sample",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.values import whole_amount
 from faregate.operators import cleaning
-from faregate.operators.joins import materialize
+from faregate.operators.joins import intermediate_copies, materialize
 from faregate.operators.profiling import profile
 from faregate.plans import analytics, refresh, reports, transit
 from faregate.sources import landed
@@ -314,13 +314,14 @@ def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     Lines are parsed once into the checkpoint folder; the bronze and
     quarantine tables are both written from that copy.
     """
-    fated = materialize(landed.classify(read_tap_lines(spark, folder), transit.RAW_SCHEMA))
-    loaded = fated.where(F.col("__fate") == "loaded").select(transit.RAW_COLUMNS)
-    quarantine = fated.where(~F.col("__fate").isin("loaded", "skipped")).select(
-        "file_name", "line_no", "line", F.col("__fate").alias("reason")
-    )
-    write_table(quarantine, QUARANTINE_TABLE, table_location(spark, QUARANTINE_TABLE))
-    return load_bronze(loaded, LANDED_BRONZE_TABLE, table_location(spark, LANDED_BRONZE_TABLE))
+    with intermediate_copies(spark):
+        fated = materialize(landed.classify(read_tap_lines(spark, folder), transit.RAW_SCHEMA))
+        loaded = fated.where(F.col("__fate") == "loaded").select(transit.RAW_COLUMNS)
+        quarantine = fated.where(~F.col("__fate").isin("loaded", "skipped")).select(
+            "file_name", "line_no", "line", F.col("__fate").alias("reason")
+        )
+        write_table(quarantine, QUARANTINE_TABLE, table_location(spark, QUARANTINE_TABLE))
+        return load_bronze(loaded, LANDED_BRONZE_TABLE, table_location(spark, LANDED_BRONZE_TABLE))
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregate.operators.joins import materialize
+from faregate.operators.joins import intermediate_copies, materialize
 from faregate.operators.quality import (
     REPORT_SCHEMA,
     Rule,
@@ -144,13 +144,28 @@ def refresh(
     suite = suite or ("normalized" if normalized else "star")
     builders = NORMALIZED_MODELS if normalized else STAR_MODELS
     selected = load_rules(rules, suite)
+    with intermediate_copies(spark):
+        counts = _refresh_counts(bronze, selected, builders, target, options)
+    rows = [report_row(r, counts[r.rule_id]) for r in selected]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _refresh_counts(
+    bronze: DataFrame,
+    selected: Sequence[Rule],
+    builders: Mapping[str, Builder],
+    target: Target | None,
+    options: transit.StagingOptions,
+) -> dict[int, int | None]:
+    spark = bronze.sparkSession
     staging_rules = [r for r in selected if r.model == STAGING]
     gold_rules = [r for r in selected if r.model != STAGING]
-
-    staging = materialize(transit.stage_trips(bronze, options))
     if target is not None:
-        publish_view(staging, f"{target.database}_staging")
-    counts = check_models(staging_rules, {STAGING: staging}, target)
+        # The published view is the staging definition itself, as a lazy
+        # relation; the run works from its own checkpointed copy.
+        publish_view(transit.stage_trips(bronze, options), f"{target.database}_staging")
+    staging = materialize(transit.stage_trips(bronze, options))
+    counts: dict[int, int | None] = dict(check_models(staging_rules, {STAGING: staging}, target))
     gate_open = all(report_row(r, counts[r.rule_id])["status"] != "error" for r in staging_rules)
 
     if gate_open:
@@ -168,9 +183,7 @@ def refresh(
         counts.update(check_models(gold_rules, {STAGING: staging, **gold}, target))
     else:
         counts.update({r.rule_id: None for r in gold_rules})
-
-    rows = [report_row(r, counts[r.rule_id]) for r in selected]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return counts
 
 
 def audit_report(
@@ -184,20 +197,34 @@ def audit_report(
 
     One row per (rule, offending value) with ``failing_rows``; passing checks
     give no rows. Gold models are built lazily from the checkpointed staging.
-    With a ``target`` each stored check's audit table is replaced as well.
+    With a ``target`` each stored check's audit table is replaced and the
+    result is read back from those tables; without one it is returned lazily.
     """
     builders = NORMALIZED_MODELS if suite == "normalized" else STAR_MODELS
     stored = [r for r in load_rules(rules, suite) if r.store_failures]
-    staging = materialize(transit.stage_trips(bronze, options))
-    models = {STAGING: staging, **{name: build(staging) for name, build in builders.items()}}
-    audit = materialize(audit_failures(stored, models))
-    if target is not None:
-        spark = audit.sparkSession
+    spark = bronze.sparkSession
+    if target is None:
+        staging = materialize(transit.stage_trips(bronze, options))
+        models = {STAGING: staging, **{name: build(staging) for name, build in builders.items()}}
+        return audit_failures(stored, models)
+    with intermediate_copies(spark):
+        staging = materialize(transit.stage_trips(bronze, options))
+        models = {STAGING: staging, **{name: build(staging) for name, build in builders.items()}}
+        audit = materialize(audit_failures(stored, models))
 
         def write(rule: Rule) -> Callable[[], DataFrame]:
             name = audit_table_name(rule)
             rows = audit.where(F.col("rule_id") == rule.rule_id).drop("rule_id")
             return lambda: store_failures(rows, target.table(name), target.location(spark, name))
 
-        in_parallel([write(r) for r in stored])
-    return audit
+        tables = in_parallel([write(r) for r in stored])
+    parts = [
+        table.select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), "offending_value", "failing_rows")
+        for rule, table in zip(stored, tables)
+    ]
+    if not parts:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
