@@ -128,3 +128,44 @@ def trips_with_dimensions(
         "transaction_id", "card_id", "card_bank_name", "customer_birthdate", "date_key",
         "day_name", "is_weekend", "corridor_id", "corridor_name", "payment_amount",
     )
+
+
+def gender_by_corridor(fct_corridor: DataFrame, dim_corridor: DataFrame) -> DataFrame:
+    """Trips per route split by the card holder's recorded sex, for planning
+    women-only services: 'F', 'M', any other recorded value, and unrecorded.
+
+    One partial aggregate per route, then the route names join the small result.
+    """
+    g = F.col("customer_gender")
+    routes = fct_corridor.groupBy("corridor_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(g == "F").alias("female_trips"),
+        F.count_if(g == "M").alias("male_trips"),
+        F.count_if(g.isNotNull() & ~g.isin("F", "M")).alias("other_trips"),
+        F.count_if(g.isNull()).alias("unrecorded_trips"),
+    )
+    named = join_dimension(
+        routes, dim_corridor, "corridor_id", "corridor_id", {"corridor_name": "corridor_name"}, small=False
+    )
+    return named.select(
+        "corridor_id", "corridor_name", "trips", "female_trips", "male_trips", "other_trips", "unrecorded_trips",
+        (F.col("female_trips") / F.col("trips")).alias("female_share"),
+    )
+
+
+def hourly_tap_profile(stg: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Trips and income per hour of tap-in, for weekdays and weekend days apart.
+
+    Trips are the staged rows with a transaction code (the trip fact's rows);
+    rows are first reduced per (day, hour), then labelled by the calendar.
+    """
+    trips = stg.where(F.col("transaction_id").isNotNull() & F.col("tap_in_timestamp").isNotNull())
+    per_hour = trips.groupBy(
+        F.to_date("tap_in_timestamp").alias("date_key"), F.hour("tap_in_timestamp").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("payment_amount").alias("revenue"))
+    labelled = join_dimension(per_hour, dim_date, "date_key", "date_key", {"is_weekend": "is_weekend"}, small=False)
+    return labelled.groupBy("is_weekend", "hour").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+    )

@@ -205,6 +205,16 @@ def busiest_stops_both(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.busiest_stops(transit.fct_transaction(stg), transit.dim_station(stg), "both")
 
 
+def gender_by_corridor(spark: SparkSession, folder: str) -> DataFrame:
+    stg = staging(spark, folder)
+    return analytics.gender_by_corridor(transit.fct_transaction_corridor(stg), transit.dim_corridor(stg))
+
+
+def hourly_tap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    stg = staging(spark, folder)
+    return analytics.hourly_tap_profile(stg, transit.dim_date(stg))
+
+
 def origin_destination_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.origin_destination_trips(transit.fct_transaction(staging(spark, folder)))
 

@@ -538,6 +538,27 @@ STREAM_DAILY_REVENUE_SQL = """SELECT CAST(tapInTime AS DATE) AS date_key,
 FROM (SELECT DISTINCT * FROM taps WHERE payCardID IS NOT NULL AND tapInTime IS NOT NULL)
 GROUP BY 1"""
 
+GENDER_BY_CORRIDOR_SQL = _star(
+    """SELECT t.corridor_id, c.corridor_name, t.trips, t.female_trips, t.male_trips, t.other_trips,
+  t.unrecorded_trips, t.female_trips / t.trips AS female_share
+FROM (
+  SELECT corridor_id, COUNT(*) AS trips,
+    COUNT(*) FILTER (WHERE customer_gender = 'F') AS female_trips,
+    COUNT(*) FILTER (WHERE customer_gender = 'M') AS male_trips,
+    COUNT(*) FILTER (WHERE customer_gender IS NOT NULL AND customer_gender NOT IN ('F', 'M')) AS other_trips,
+    COUNT(*) FILTER (WHERE customer_gender IS NULL) AS unrecorded_trips
+  FROM fct_corridor GROUP BY corridor_id
+) t LEFT JOIN corridor c ON t.corridor_id = c.corridor_id"""
+)
+HOURLY_TAP_PROFILE_SQL = _star(
+    """SELECT c.is_weekend, CAST(hour(s.tap_in_timestamp) AS INTEGER) AS hour, COUNT(*) AS trips,
+  CAST(SUM(s.payment_amount) AS BIGINT) AS revenue,
+  COUNT(DISTINCT CAST(s.tap_in_timestamp AS DATE)) AS days
+FROM staging s LEFT JOIN calendar c ON CAST(s.tap_in_timestamp AS DATE) = c.date_key
+WHERE s.transaction_id IS NOT NULL AND s.tap_in_timestamp IS NOT NULL
+GROUP BY 1, 2"""
+)
+
 # Query name -> oracle SQL.
 ORACLE_SQL = {
     "stage_trips": STAGE_TRIPS_SQL,
@@ -567,6 +588,8 @@ ORACLE_SQL = {
     "busiest_stops_tap_out": BUSIEST_STOPS_TAP_OUT_SQL,
     "busiest_stops_both": BUSIEST_STOPS_BOTH_SQL,
     "origin_destination_trips": ORIGIN_DESTINATION_TRIPS_SQL,
+    "gender_by_corridor": GENDER_BY_CORRIDOR_SQL,
+    "hourly_tap_profile": HOURLY_TAP_PROFILE_SQL,
     "trips_with_stations": TRIPS_WITH_STATIONS_SQL,
     "trips_with_dimensions": TRIPS_WITH_DIMENSIONS_SQL,
     "check_unique_transaction": CHECK_UNIQUE_TRANSACTION_SQL,

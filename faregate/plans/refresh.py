@@ -56,6 +56,10 @@ NORMALIZED_MODELS: dict[str, Builder] = {
     "fct_transaction": transit.fct_transaction_corridor,
 }
 
+# Gold tables keyed by card grow with the data; they are bucketed alike so
+# joins between them on the card need no shuffle.
+CARD_BUCKETED = ("dim_cards", "fct_transaction")
+
 STAGING = "staging"
 AUDIT_SCHEMA = "rule_id bigint, offending_value string, failing_rows bigint"
 PARALLEL_WRITES = 4
@@ -75,6 +79,11 @@ class Target:
         return table_location(spark, self.table(name), self.root)
 
 
+def card_buckets(spark) -> int:
+    """Bucket count for card-keyed gold tables: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def audit_table_name(rule: Rule) -> str:
     return f"audit_{rule.rule_id:02d}_{rule.model}_{rule.test}_{rule.column_name}"
 
@@ -173,12 +182,15 @@ def _refresh_counts(
             gold = {name: build(staging) for name, build in builders.items()}
         else:
             names = list(builders)
-            written = in_parallel(
-                [
-                    (lambda n=n: publish_table(builders[n](staging), target.table(n), target.location(spark, n)))
-                    for n in names
-                ]
-            )
+            buckets = card_buckets(spark)
+
+            def rebuild(n: str) -> Callable[[], DataFrame]:
+                bucket_by = (buckets, "card_id") if n in CARD_BUCKETED else None
+                return lambda: publish_table(
+                    builders[n](staging), target.table(n), target.location(spark, n), bucket_by=bucket_by
+                )
+
+            written = in_parallel([rebuild(n) for n in names])
             gold = dict(zip(names, written))
         counts.update(check_models(gold_rules, {STAGING: staging, **gold}, target))
     else:
