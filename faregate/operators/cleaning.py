@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.operators.joins import BROADCAST_ROW_LIMIT, bounded_lookup, lookup_side
+from faregate.operators.joins import bounded_lookup, lookup_side
 
 # A pair of columns that identify each other, such as a route code and its name.
 Pair = tuple[str, str]
@@ -70,7 +70,6 @@ def impute_from_group(
     by: str,
     null_group: bool = True,
     method: str = "lookup",
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Fill NULLs in ``col`` with the greatest non-null ``col`` among rows sharing ``by``.
 
@@ -89,7 +88,7 @@ def impute_from_group(
             donor = F.when(F.col(by).isNotNull(), donor)
         filled = F.coalesce(F.col(col), donor)
         return df.select([filled.alias(c) if c == col else F.col(c) for c in df.columns])
-    return repair_from_donors(df, [(by, col)], null_group=null_group, max_rows=max_rows, both_ways=False)
+    return repair_from_donors(df, [(by, col)], null_group=null_group, both_ways=False)
 
 
 def pair_donors(
@@ -165,10 +164,9 @@ def repair_from_donors(
     df: DataFrame,
     pairs: Sequence[Pair],
     null_group: bool = True,
-    max_rows: int = BROADCAST_ROW_LIMIT,
     both_ways: bool = True,
 ) -> DataFrame:
-    donors, small = bounded_lookup(pair_donors(df, pairs, null_group, both_ways), max_rows)
+    donors, small = bounded_lookup(pair_donors(df, pairs, null_group, both_ways))
     return apply_donors(df, donors, pairs, null_group, small, both_ways)
 
 
@@ -177,7 +175,6 @@ def repair_pairs(
     pairs: Sequence[Pair],
     null_group: bool = True,
     method: str = "lookup",
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Fill codes from names and names from codes for each (code, name) pair.
 
@@ -195,7 +192,7 @@ def repair_pairs(
                     donor = F.when(F.col(partner).isNotNull(), donor)
                 filled[target] = F.coalesce(F.col(target), donor)
         return df.select([filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
-    return repair_from_donors(df, pairs, null_group, max_rows)
+    return repair_from_donors(df, pairs, null_group)
 
 
 def first_by_order(order_first: Sequence[str], columns: Sequence[str]) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.functions.calendar import calendar_day
-from faregate.operators.joins import BROADCAST_ROW_LIMIT, bounded_lookup, lookup_side
+from faregate.operators.joins import bounded_lookup, lookup_side
 
 
 def collapse_by_key(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
@@ -74,7 +74,6 @@ def join_dimension(
     pk: str,
     columns: Mapping[str, str],
     small: bool | None = None,
-    max_rows: int = BROADCAST_ROW_LIMIT,
     fact_bounded: bool = False,
 ) -> DataFrame:
     """Many-to-one left lookup of dimension attributes; keeps every fact row.
@@ -84,9 +83,10 @@ def join_dimension(
     it only if its measured size is under the broadcast threshold;
     ``small=False`` leaves the join to Spark as it is (a shuffle join, or a
     broadcast chosen by AQE at run time), for dimensions that grow with the
-    data such as cards, or when ``fact`` is already aggregated. ``fact_bounded=True`` says the fact side itself has a
-    proven small size (a top-k result): it is broadcast instead and the
-    dimension is streamed past it.
+    data such as cards, or when ``fact`` is already aggregated.
+    ``fact_bounded=True`` says the fact side itself has a proven small size
+    (a top-k result): it is broadcast instead and the dimension is streamed
+    past it.
     """
     key = f"__dim_{pk}"
     side = dim.select(F.col(pk).alias(key), *[F.col(c).alias(o) for c, o in columns.items()])
@@ -94,7 +94,7 @@ def join_dimension(
         joined = side.join(F.broadcast(fact), F.col(fk) == F.col(key), "right")
         return joined.select(*fact.columns, *columns.values())
     if small is None:
-        side, small = bounded_lookup(side, max_rows)
+        side, small = bounded_lookup(side)
     joined = fact.join(lookup_side(side, small), F.col(fk) == F.col(key), "left")
     return joined.drop(key)
 
@@ -106,7 +106,6 @@ def join_roles(
     roles: Mapping[str, str],
     columns: Sequence[str],
     small: bool | None = None,
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join one dimension once per role (for example origin and destination).
 
@@ -116,7 +115,7 @@ def join_roles(
     """
     side = dim.select(pk, *columns)
     if small is None:
-        side, small = bounded_lookup(side, max_rows)
+        side, small = bounded_lookup(side)
     out = fact
     for prefix, fk in roles.items():
         out = join_dimension(out, side, fk, pk, {c: prefix + c for c in columns}, small=small)

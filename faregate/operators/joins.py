@@ -13,16 +13,12 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup that may be copied to every executor. At roughly a hundred
-# bytes per row this keeps a broadcast near 20 MB.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def checkpoint_folder(df: DataFrame) -> str | None:
     """The shared folder the session uses for checkpoints, if it names one."""
@@ -84,40 +80,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def bounded_lookup(df: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize a lookup so that the planner sizes it from its files.
 
     Returns the copy and ``False`` (no broadcast hint): the broadcast decision
-    is Spark's, made against the copy's measured size. Use ``count_bounded``
-    to decide by a row count instead.
+    is Spark's, made against the copy's measured size and
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
     return materialize(df), False
 
 
-def count_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materialize a lookup and count it against ``max_rows`` (one extra job)."""
-    kept = materialize(df)
-    return kept, kept.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_side(df: DataFrame, small: bool | None) -> DataFrame:
     """Hint a broadcast only for a side proven small; otherwise the planner decides."""
     return F.broadcast(df) if small else df
-
-
-def join_lookup(
-    left: DataFrame,
-    lookup: DataFrame,
-    condition: Column | str | Sequence[str],
-    how: str = "left",
-    small: bool | None = None,
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``left`` with ``lookup``, broadcasting the lookup only behind a size check.
-
-    Pass ``small`` when the size is already known (for example from
-    ``bounded_lookup``); otherwise the lookup is materialized and counted here.
-    """
-    if small is None:
-        lookup, small = bounded_lookup(lookup, max_rows)
-    return left.join(lookup_side(lookup, small), condition, how)

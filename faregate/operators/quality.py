@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregate.operators.joins import BROADCAST_ROW_LIMIT, bounded_lookup, lookup_side
+from faregate.operators.joins import bounded_lookup, lookup_side
 
 
 def scoped(df: DataFrame, where: str | None) -> DataFrame:
@@ -58,7 +58,6 @@ def orphans(
     parent: DataFrame,
     field_name: str,
     small: bool | None = False,
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Child rows whose non-null ``col`` matches no non-null parent ``field_name``.
 
@@ -71,7 +70,7 @@ def orphans(
     """
     keys = parent.where(F.col(field_name).isNotNull()).select(F.col(field_name).alias("__parent_key"))
     if small is None:
-        keys, small = bounded_lookup(keys.distinct(), max_rows)
+        keys, small = bounded_lookup(keys.distinct())
     return child.where(F.col(col).isNotNull()).join(
         lookup_side(keys, small), F.col(col) == F.col("__parent_key"), "left_anti"
     )

@@ -318,6 +318,11 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
+def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the landed exports with types inferred from their text."""
+    return landed.read_exports_inferred(read_tap_lines(spark, folder), transit.RAW_COLUMNS)
+
+
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all landed exports into bronze with the fixed schema; quarantine the rest.
 

@@ -30,7 +30,7 @@ from faregate.operators.dimensions import (
     observed_dates,
     stack_roles,
 )
-from faregate.operators.joins import BROADCAST_ROW_LIMIT, bounded_lookup
+from faregate.operators.joins import bounded_lookup
 
 # The 22 raw tap columns, in export order, with their types.
 RAW_SCHEMA = T.StructType(
@@ -137,7 +137,6 @@ class StagingOptions:
     dedup_key: str = "card_id"
     null_group: bool = True
     strict_casts: bool = True
-    max_lookup_rows: int = BROADCAST_ROW_LIMIT
 
 
 DEFAULT = StagingOptions()
@@ -178,7 +177,7 @@ def repair_donors(kept: DataFrame, options: StagingOptions = DEFAULT) -> tuple[D
     broadcast. It is sized by the route network, not by the number of taps.
     """
     donors = pair_donors(kept, REPAIR_PAIRS, null_group=options.null_group)
-    return bounded_lookup(donors, options.max_lookup_rows)
+    return bounded_lookup(donors)
 
 
 def stage_trips_with_raw(raw: DataFrame, options: StagingOptions = DEFAULT) -> DataFrame:
