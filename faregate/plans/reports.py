@@ -22,7 +22,7 @@ from faregate.plans.transit import (
     dim_corridor,
     dim_date,
     dim_station,
-    survivor_columns,
+    deduplicate_taps,
 )
 
 
@@ -227,31 +227,23 @@ def imputation_report(stg_with_raw: DataFrame) -> DataFrame:
 def card_trip_loss(raw: DataFrame) -> DataFrame:
     """Per card with more than one trip code: what card-level deduplication discards.
 
-    Two partial aggregates replace a window over each card's rows, so a card
-    that taps every day never has to fit in one task: first per (card, code),
-    then per card. The survivor is the minimum of the same sort key that
-    staging uses, carried as a struct with NULLs-last flags.
+    Per-card totals come from partial aggregates over (card, code) pairs and
+    fares; the survivor's fare comes from the same deduplication staging uses
+    (a partial top-1 per card before the shuffle), so a card that taps every
+    day never has to fit in one task. Both sides are keyed by card.
     """
-    sort_fields = []
-    for c in survivor_columns("card_id"):
-        sort_fields += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
+    kept = cardholder_rows(raw)
     fare = whole_amount("payAmount")
-    kept = cardholder_rows(raw).select(
-        "payCardID", "transID", fare.alias("fare"), F.struct(*sort_fields, fare.alias("fare")).alias("key")
+    per_card = kept.groupBy("payCardID").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        (F.count_distinct("transID") + F.max(F.col("transID").isNull().cast("int"))).alias("distinct_trips"),
+        F.sum(fare).alias("total"),
     )
-    per_code = kept.groupBy("payCardID", "transID").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("fare").alias("fare"), F.min("key").alias("first")
-    )
-    per_card = per_code.groupBy("payCardID").agg(
-        F.sum("rows").cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_trips"),
-        F.sum("fare").cast("bigint").alias("total"),
-        F.min("first").alias("first"),
-    )
-    return per_card.where(F.col("distinct_trips") > 1).select(
+    survivor = deduplicate_taps(kept, "card_id").select("payCardID", fare.alias("kept_fare"))
+    return per_card.where(F.col("distinct_trips") > 1).join(survivor, "payCardID").select(
         F.col("payCardID").alias("card_id"),
-        "raw_rows",
-        "distinct_trips",
-        (F.col("distinct_trips") - 1).alias("lost_trips"),
-        (F.col("total") - F.col("first.fare")).cast("bigint").alias("lost_revenue"),
+        F.col("raw_rows").cast("bigint").alias("raw_rows"),
+        F.col("distinct_trips").cast("bigint").alias("distinct_trips"),
+        (F.col("distinct_trips") - 1).cast("bigint").alias("lost_trips"),
+        (F.col("total") - F.col("kept_fare")).cast("bigint").alias("lost_revenue"),
     )

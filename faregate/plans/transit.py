@@ -148,13 +148,6 @@ def cardholder_rows(raw: DataFrame) -> DataFrame:
     return require_keys(raw, ["payCardID"])
 
 
-def survivor_columns(dedup_key: str) -> list[str]:
-    """Raw columns in the order that picks a survivor: the leading sort columns,
-    then every other column in table order."""
-    _, first = DEDUP_ORDER[dedup_key]
-    return list(first) + [c for c in RAW_COLUMNS if c not in first]
-
-
 def survivor_order(dedup_key: str) -> tuple[str, list]:
     key, first = DEDUP_ORDER[dedup_key]
     return key, first_by_order(first, RAW_COLUMNS)
