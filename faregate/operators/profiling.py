@@ -36,7 +36,7 @@ TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 # Relative standard deviation of the distinct-count sketch, and the accuracy
 # of the quantile summary (rank error at most 1 / accuracy of the count).
 APPROX_RSD = 0.01
-APPROX_ACCURACY = 10_000
+APPROX_ACCURACY = 1_000
 
 
 def _slot(dt: T.DataType) -> str:

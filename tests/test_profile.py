@@ -57,3 +57,25 @@ def test_approx_profile_matches_exact_on_small_data(spark):
         assert approx[name].distinct_count == exact[name].distinct_count
         assert (approx[name].min, approx[name].max, approx[name].row_count) == (
             exact[name].min, exact[name].max, exact[name].row_count)
+
+
+def test_approx_profile_error_bounds_on_taps(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    taps = spark.read.parquet(f"{data_dir}/sf0.01/taps.parquet")
+    exact, approx = by_name(profile(taps)), by_name(profile(taps, approx=True))
+    for name, row in approx.items():
+        truth = exact[name]
+        assert abs(row.distinct_count - truth.distinct_count) <= 0.05 * truth.distinct_count
+        for col in ("row_count", "not_null_proportion", "min", "max", "avg", "std_dev_population"):
+            a, b = getattr(row, col), getattr(truth, col)
+            assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
+        if row.median is None:
+            continue
+        x = F.col(name).cast("double")
+        n, below, at_most = taps.agg(
+            F.count(x), F.count_if(x < row.median), F.count_if(x <= row.median)
+        ).first()
+        middle = (n + 1) / 2
+        nearest = min(max(middle, below + 1), at_most)
+        assert below < at_most and abs(nearest - middle) <= 0.01 * n
