@@ -240,7 +240,11 @@ STATION_ROLES = {
 }
 
 
-def station_sightings(stg: DataFrame, shared: tuple[str, ...] = ("corridor_id", "corridor_name"), role_col: str | None = None) -> DataFrame:
+def station_sightings(
+    stg: DataFrame,
+    shared: tuple[str, ...] = ("corridor_id", "corridor_name"),
+    role_col: str | None = None,
+) -> DataFrame:
     """Tap-in and tap-out stop sightings stacked under common names, one scan."""
     stacked = stack_roles(stg, STATION_ROLES, shared=shared, role_col=role_col)
     return stacked.where(F.col("station_id").isNotNull())

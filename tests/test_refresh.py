@@ -36,7 +36,8 @@ def test_rerun_gives_identical_tables_and_a_closed_gate_leaves_gold_alone(spark,
     assert all(r.status == "skipped" for r in report if r.model != "staging")
     assert snapshot(spark, "refresh_test") == before
     audit = spark.table("refresh_test.audit_01_staging_unique_transaction_id").collect()
-    assert [(r.offending_value, r.failing_rows) for r in audit] == [("SAME", taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count())]
+    cards = taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count()
+    assert [(r.offending_value, r.failing_rows) for r in audit] == [("SAME", cards)]
     assert spark.catalog.tableExists("refresh_test_staging")
 
 
