@@ -271,7 +271,8 @@ def check_corridor_relationship(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.check_dimension_keys(staging_checkpoint(spark, folder))
+    # The four dimensions share one plan, and Spark reuses the staging exchange.
+    return reports.check_dimension_keys(staging(spark, folder))
 
 
 def check_raw_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +285,7 @@ def observed_dates_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_taps(spark, folder)
-    stg = staging_checkpoint(spark, folder)
+    stg = staging(spark, folder)
     return reports.layer_reconciliation(raw, stg, transit.fct_transaction(stg))
 
 
