@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 These are test oracles, not the implementation: they express staging the
 direct way, with ``MAX() OVER (PARTITION BY ...)`` window imputation and

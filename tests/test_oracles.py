@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return exactly what DuckDB returns for it.
+"""Every job with expected-result SQL must return exactly what DuckDB returns for it.
 
 The SQL states staging with window imputation and ROW_NUMBER deduplication;
 the jobs use donor aggregates, broadcast lookups and partial aggregates. Run
@@ -20,7 +20,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_expected_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
     if name == "stream_daily_revenue":
         # The stream's final result, computed by its own update plan in batch.

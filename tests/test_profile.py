@@ -1,4 +1,4 @@
-"""Column profile against values computed by hand in Python."""
+"""Column profile against values computed by hand in Python, on rows made up for the test."""
 
 from __future__ import annotations
 
