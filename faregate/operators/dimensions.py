@@ -85,14 +85,16 @@ def join_dimension(
     broadcast chosen by AQE at run time), for dimensions that grow with the
     data such as cards, or when ``fact`` is already aggregated.
     ``fact_bounded=True`` says the fact side itself has a proven small size
-    (a top-k result): it is broadcast instead and the dimension is streamed
-    past it.
+    (a top-k result): its keys are broadcast into a semi join that trims the
+    dimension to the matching rows while it is scanned, and only those few
+    rows meet the fact. (An outer join cannot broadcast its preserved side.)
     """
     key = f"__dim_{pk}"
     side = dim.select(F.col(pk).alias(key), *[F.col(c).alias(o) for c, o in columns.items()])
     if fact_bounded:
-        joined = side.join(F.broadcast(fact), F.col(fk) == F.col(key), "right")
-        return joined.select(*fact.columns, *columns.values())
+        keys = F.broadcast(fact.select(F.col(fk).alias(key)).distinct())
+        wanted = side.join(keys, key, "left_semi")
+        return fact.join(wanted, F.col(fk) == F.col(key), "left").drop(key)
     if small is None:
         side, small = bounded_lookup(side)
     joined = fact.join(lookup_side(side, small), F.col(fk) == F.col(key), "left")
