@@ -17,6 +17,7 @@ from faregate.functions.calendar import calendar_day, is_weekend, weekday_name
 from faregate.functions.values import whole_amount
 from faregate.operators.cleaning import (
     apply_donors,
+    cast_columns,
     deduplicate,
     fill_unknown,
     first_by_order,
@@ -166,8 +167,9 @@ def deduplicate_taps(raw: DataFrame, dedup_key: str = "card_id") -> DataFrame:
 def repair_donors(kept: DataFrame, options: StagingOptions = DEFAULT) -> tuple[DataFrame, bool]:
     """Donor values for the code/name pairs, from all card-holding rows.
 
-    Returns the materialized donor table and whether it is small enough to
-    broadcast. It is sized by the route network, not by the number of taps.
+    Returns the donor table written to the checkpoint folder (so the planner
+    broadcasts it when its measured size is small) and the broadcast hint to
+    use with it. Its size follows the route network, not the number of taps.
     """
     donors = pair_donors(kept, REPAIR_PAIRS, null_group=options.null_group)
     return bounded_lookup(donors)
@@ -200,8 +202,7 @@ def stage_trips_with_raw(raw: DataFrame, options: StagingOptions = DEFAULT) -> D
     staged = staged.withColumn(
         "payment_amount", whole_amount("payment_amount", options.strict_casts)
     )
-    for name, typ in STAGING_TYPES.items():
-        staged = staged.withColumn(name, F.col(name).cast(typ))
+    staged = cast_columns(staged, STAGING_TYPES, options.strict_casts)
     return fill_unknown(staged, SENTINELS)
 
 
