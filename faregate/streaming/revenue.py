@@ -4,8 +4,9 @@ Exact repeats of a row are counted once (a streaming ``dropDuplicates`` over
 the whole row), rows without a card or tap-in time are ignored, and a row
 counts in its own tap-in day however late it arrives: there is no watermark,
 so no late row is ever dropped. The price is state: the deduplication keeps
-one entry per distinct row, so on a cluster the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) keeps it on disk.
+one entry per distinct row, so the query runs on the RocksDB state store,
+which keeps it on local disk instead of the JVM heap. The provider is
+recorded in the checkpoint when the query first starts; restarts reuse it.
 
 Progress lives in the checkpoint folder: after a restart the query resumes
 from its last committed batch with its state, so nothing is counted twice.
@@ -15,6 +16,9 @@ the previous one, so re-running a batch after a failure is harmless.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,6 +29,26 @@ from faregate.plans.transit import RAW_COLUMNS, RAW_SCHEMA
 
 RESULT_SCHEMA = "date_key date, revenue bigint, trips bigint"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
+    """Start queries inside the block with ``provider``; restore the setting after."""
+    if provider is None:
+        yield
+        return
+    previous = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_SETTING)
+        else:
+            spark.conf.set(STATE_STORE_SETTING, previous)
+
 
 def daily_revenue_updates(taps: DataFrame) -> DataFrame:
     """Streaming (or batch) daily revenue over distinct whole tap rows."""
@@ -50,12 +74,14 @@ def run_daily_revenue(
     output: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
+    state_provider: str | None = ROCKSDB_STATE_STORE,
 ) -> DataFrame:
     """Process the Parquet tap files under ``source`` that are new since the last run.
 
     ``until_caught_up`` processes everything available and stops (a
     scheduled run); otherwise the query keeps running and is returned
-    through the active streams of the session. Returns the current result.
+    through the active streams of the session. ``state_provider=None`` keeps
+    the session's state store. Returns the current result.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
@@ -70,8 +96,8 @@ def run_daily_revenue(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
+    with state_store(spark, state_provider):
+        query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
     if until_caught_up:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+        query.awaitTermination()
     return read_result(spark, output)
