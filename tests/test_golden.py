@@ -155,3 +155,29 @@ def test_missing_tap_in_time_fails_the_fact_date_check(spark, raw, data_dir):
     date_checks = {r.test: r for r in report.values() if r.model == "fct_transaction" and r.column_name == "date_key"}
     assert date_checks["not_null"].status == "error" and date_checks["not_null"].failures == 1
     assert date_checks["relationships"].status == "pass"
+
+
+def test_empty_delivery_gives_empty_tables_and_passing_checks(spark, data_dir):
+    empty = spark.createDataFrame([], transit.RAW_SCHEMA)
+    stg = transit.stage_trips(empty)
+    assert stg.count() == 0 and transit.dim_station(stg).count() == 0
+    rules = spark.read.parquet(f"{data_dir}/sf0.001/check_rules.parquet")
+    report = refresh.refresh(empty, rules, None).collect()
+    assert len(report) == 22 and all(r.status == "pass" and r.failures == 0 for r in report)
+
+
+def test_station_orphans_edge_cases(spark, raw):
+    from faregate.plans.reports import check_station_orphans
+
+    stg = transit.stage_trips(raw)
+    fct, stations = transit.fct_transaction(stg), transit.dim_station(stg)
+
+    def orphan_roles(parent):
+        return sorted(r.role for r in check_station_orphans(fct, parent).collect())
+
+    assert orphan_roles(stations) == []
+    without_s1 = stations.where(F.col("station_id") != "S1")
+    assert orphan_roles(without_s1) == ["tap_in"] * 3
+    null_key = spark.createDataFrame([(None,)], "station_id string")
+    assert orphan_roles(without_s1.select("station_id").unionByName(null_key)) == ["tap_in"] * 3
+    assert orphan_roles(stations.limit(0)) == ["tap_in"] * 5 + ["tap_out"] * 5
