@@ -7,7 +7,7 @@ those small results meet the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.operators.dimensions import join_dimension, join_roles, stack_roles, top_k
@@ -169,3 +169,23 @@ def hourly_tap_profile(stg: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.sum("revenue").cast("bigint").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("days"),
     )
+
+
+def card_bank_share(fct: DataFrame, dim_cards: DataFrame) -> DataFrame:
+    """Trips and income per tap-in day and card issuer, with the issuer's share
+    of the day's trips, for the issuer reports.
+
+    The card join is a shuffle join on the card key (both sides grow with the
+    data and come out of staging keyed by card); the daily shares are a
+    window over the small per-(day, issuer) result.
+    """
+    banked = join_dimension(fct, dim_cards, "card_id", "card_id", {"card_bank_name": "card_bank_name"}, small=False)
+    per_bank = banked.groupBy("date_key", "card_bank_name").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("payment_amount").cast("bigint").alias("revenue"),
+    )
+    day = Window.partitionBy("date_key")
+    return per_bank.select(
+        "date_key", "card_bank_name", "trips", "revenue",
+        (F.col("trips") / F.sum("trips").over(day)).alias("trip_share"),
+    )

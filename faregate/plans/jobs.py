@@ -210,6 +210,11 @@ def gender_by_corridor(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.gender_by_corridor(transit.fct_transaction_corridor(stg), transit.dim_corridor(stg))
 
 
+def card_bank_share(spark: SparkSession, folder: str) -> DataFrame:
+    stg = staging(spark, folder)
+    return analytics.card_bank_share(transit.fct_transaction(stg), transit.dim_cards(stg))
+
+
 def hourly_tap_profile(spark: SparkSession, folder: str) -> DataFrame:
     stg = staging(spark, folder)
     return analytics.hourly_tap_profile(stg, transit.dim_date(stg))

@@ -559,6 +559,16 @@ WHERE s.transaction_id IS NOT NULL AND s.tap_in_timestamp IS NOT NULL
 GROUP BY 1, 2"""
 )
 
+CARD_BANK_SHARE_SQL = _star(
+    """SELECT date_key, card_bank_name, trips, revenue,
+  trips / SUM(trips) OVER (PARTITION BY date_key) AS trip_share
+FROM (
+  SELECT f.date_key, k.card_bank_name, COUNT(*) AS trips, CAST(SUM(f.payment_amount) AS BIGINT) AS revenue
+  FROM fct f LEFT JOIN cards k ON f.card_id = k.card_id
+  GROUP BY 1, 2
+)"""
+)
+
 # Query name -> oracle SQL.
 ORACLE_SQL = {
     "stage_trips": STAGE_TRIPS_SQL,
@@ -590,6 +600,7 @@ ORACLE_SQL = {
     "origin_destination_trips": ORIGIN_DESTINATION_TRIPS_SQL,
     "gender_by_corridor": GENDER_BY_CORRIDOR_SQL,
     "hourly_tap_profile": HOURLY_TAP_PROFILE_SQL,
+    "card_bank_share": CARD_BANK_SHARE_SQL,
     "trips_with_stations": TRIPS_WITH_STATIONS_SQL,
     "trips_with_dimensions": TRIPS_WITH_DIMENSIONS_SQL,
     "check_unique_transaction": CHECK_UNIQUE_TRANSACTION_SQL,
