@@ -153,6 +153,11 @@ def refresh(
     suite = suite or ("normalized" if normalized else "star")
     builders = NORMALIZED_MODELS if normalized else STAR_MODELS
     selected = load_rules(rules, suite)
+    if target is not None:
+        # The published view is the staging definition itself, a lazy relation
+        # that outlives the run; the run works from its own checkpointed copy,
+        # which is removed at the end.
+        publish_view(transit.stage_trips(bronze, options), f"{target.database}_staging")
     with intermediate_copies(spark):
         counts = _refresh_counts(bronze, selected, builders, target, options)
     rows = [report_row(r, counts[r.rule_id]) for r in selected]
@@ -169,10 +174,6 @@ def _refresh_counts(
     spark = bronze.sparkSession
     staging_rules = [r for r in selected if r.model == STAGING]
     gold_rules = [r for r in selected if r.model != STAGING]
-    if target is not None:
-        # The published view is the staging definition itself, as a lazy
-        # relation; the run works from its own checkpointed copy.
-        publish_view(transit.stage_trips(bronze, options), f"{target.database}_staging")
     staging = materialize(transit.stage_trips(bronze, options))
     counts: dict[int, int | None] = dict(check_models(staging_rules, {STAGING: staging}, target))
     gate_open = all(report_row(r, counts[r.rule_id])["status"] != "error" for r in staging_rules)

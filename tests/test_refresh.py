@@ -38,7 +38,7 @@ def test_rerun_gives_identical_tables_and_a_closed_gate_leaves_gold_alone(spark,
     audit = spark.table("refresh_test.audit_01_staging_unique_transaction_id").collect()
     cards = taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count()
     assert [(r.offending_value, r.failing_rows) for r in audit] == [("SAME", cards)]
-    assert spark.catalog.tableExists("refresh_test_staging")
+    assert spark.table("refresh_test_staging").count() == taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count()
 
 
 def test_card_tables_join_without_a_shuffle(spark, data_dir, scratch):
