@@ -36,8 +36,9 @@ from faregate.operators.joins import materialize
 
 #: Bytes of the grams that can be anchors.
 GRAM = 100
-#: Anchors with more different segments are resolved by counting windows.
-COMPARED = 200
+#: So many different segments of one anchor, about 2 MB, are compared in one suffix array, which takes
+#: some 250 MB of memory. Anchors with more are resolved by counting windows.
+COMPARED = 4096
 COMPARED_BYTES = 1 << 20  # segments of about so many bytes share a suffix array
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
