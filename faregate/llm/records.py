@@ -20,6 +20,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -58,15 +59,44 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri("file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri)
 
 
-def encode_words(tokenizer: Tokenizer, kind: str, words: list[str]) -> list[bytes]:
-    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(e.ids, kind).tobytes() for e in found]
+def core_and_mark(word: str) -> tuple[str, str] | None:
+    """A Latin word in lower case and the punctuation behind it, which encode separately; None for other words."""
+    bare = word.rstrip(punctuation)
+    core = bare.lower()
+    return (core, word[len(bare) :]) if core.isalpha() and max(core) < "\u0250" else None
+
+
+class WordEncoder:
+    """Raw ids of words, for a tokenizer that ignores case and white space and marks the last token of a word."""
+
+    def __init__(self, written: str, kind: str):
+        self.tokenizer, self.kind, self.width = Tokenizer.from_str(written), kind, int(kind[-1])
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = WordCache(lambda marks: map(self.encode_one, marks))
+        self.cores = WordCache(self.encode_cores, most=500_000)
+
+    def encode_one(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def encode_cores(self, cores: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(cores), 1000):
+            ids = np.array(self.tokenizer.encode(" ".join(cores[i : i + 1000]), add_special_tokens=False).ids, self.kind)
+            raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * self.width).tolist()
+            yield from (raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True))
+
+    def __call__(self, words: list[str]) -> Iterator[bytes]:
+        split = list(map(core_and_mark, words))
+        self.cores.learn({s[0] for s in split if s})
+        self.marks.learn({s[1] for s in split if s})
+        return (self.cores[s[0]] + self.marks[s[1]] if s else self.encode_one(w) for w, s in zip(words, split, strict=True))
 
 
 def write_files(shared, key: str, folder: str, end: bytes, kind: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write one file for the task; gives an index row for each record."""
     # words at blanks and line ends encode independently: the vocabulary has no token with white space
-    known = once(key, lambda: WordCache(partial(encode_words, Tokenizer.from_str(shared.value), kind)))
+    known = once(key, lambda: WordCache(WordEncoder(shared.value, kind)))
     task = TaskContext.get()
     name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{uuid.uuid4().hex[:8]}.records"
     store, path = open_store(f"{folder}/{name}")
