@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -27,8 +28,10 @@ from faregate.llm.texts import WordCache, add_columns, int_lists, once
 #: Texts are split into matches of this pattern, which are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: A single space between two words always begins a match of the pattern.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Between two words a single space begins a match of the pattern, and a single line end is one.
+WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
+#: Letters with a space before them are one match, punctuation behind them is another.
+PLAIN = re.compile(r"(\n?)( ?)([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
 def byte_characters() -> dict[int, str]:
@@ -62,23 +65,55 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[tuple[bytes, bytes, bytes]]:
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[bytes, bytes, bytes]]:
     """For each word its ids and the first and last offsets of its tokens, as 32-bit numbers."""
-    found = tokenizer.encode_batch(words, add_special_tokens=False)
     raw = lambda numbers: np.array(numbers, np.int32).tobytes()
-    return [(raw(e.ids), raw([a for a, _ in e.offsets]), raw([b for _, b in e.offsets])) for e in found]
+    for i in range(0, len(words), 1000):
+        for e in tokenizer.encode_batch(words[i : i + 1000], add_special_tokens=False):
+            yield raw(e.ids), raw([a for a, _ in e.offsets]), raw([b for _, b in e.offsets])
+
+
+class IdEncoder:
+    """Raw ids of words alone. Latin words are encoded jointly, and apart from what is around them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        blank = byte_characters()[32]
+        vocabulary = tokenizer.get_vocab()
+        self.first = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.first[[i for token, i in vocabulary.items() if token[0] == blank]] = True
+        self.spaced = WordCache(self.encode_spaced, most=300_000)
+        self.others = WordCache(lambda words: (i for i, _, _ in encode_words(tokenizer, words)), most=50_000)
+
+    def encode_spaced(self, cores: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters with a space before each: their first tokens alone begin with one."""
+        for i in range(0, len(cores), 1000):
+            part = cores[i : i + 1000]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False).ids, np.int32)
+            starts = [*(np.flatnonzero(self.first[ids]) * 4).tolist(), len(ids) * 4]
+            raw = ids.tobytes()
+            yield from (raw[a:b] for a, b in zip(starts, starts[1:], strict=False))
+
+    def __call__(self, words: list[str]) -> Iterator[tuple[bytes]]:
+        split = []
+        for word in words:
+            m = PLAIN.fullmatch(word)
+            if m and m[3].isalpha() and max(m[3]) < "\u0250":
+                split.append((m[1], m[3], m[4]) if m[2] else (m[1] + m[3], None, m[4]))
+            else:
+                split.append((word, None, ""))
+        self.spaced.learn({s[1] for s in split if s[1]})
+        self.others.learn({x for s in split for x in (s[0], s[2])})
+        return ((self.others[a] + (self.spaced[core] if core else b"") + self.others[b],) for a, core, b in split)
 
 
 def encode_texts(shared, key: str, offsets: bool, texts: list[str | None]) -> list[pa.Array]:
     def load() -> WordCache:
         tokenizer = Tokenizer.from_str(shared.value)
-        return WordCache(partial(encode_words, tokenizer), most=250_000)
+        return WordCache(partial(encode_words, tokenizer) if offsets else IdEncoder(tokenizer), most=250_000)
 
-    known = once(key, load)
-    split = []
-    for text in texts:
-        first, *rest = WORD_START.split(text or "")
-        split.append([first, *[" " + w for w in rest]])
+    known = once(f"{key} {offsets}", load)
+    split = [WORD_START.split(text or "") for text in texts]
     known.learn(set().union(*split))
     found = [[known[w] for w in words] for words in split]
     columns = [int_lists([b"".join([f[0] for f in row]) for row in found], pa.int32())]
