@@ -101,25 +101,19 @@ def pair_donors(
     ``both_ways`` a pair (a, b) fills b from a and a from b; otherwise only b
     from a. Partner and value columns of all pairs must share one type.
 
-    Each direction reads just its two columns. A hash-based ``distinct`` of
-    (partner, value) runs first, with map-side combining, so the string
-    ``MAX`` (a sort-based aggregate in Spark) only sees the few distinct
-    pairs, however many rows share one partner value.
+    All directions come from one scan: each row is turned into its (target,
+    partner, value) entries. A hash-based ``distinct`` of these runs first,
+    with map-side combining, so the string ``MAX`` (a sort-based aggregate in
+    Spark) only sees the few distinct ones, however many rows share one partner value.
     """
-    parts = []
+    entries = []
     for code, name in pairs:
-        directions = [(name, code), (code, name)] if both_ways else [(name, code)]
-        for target, partner in directions:
-            seen = df.where(F.col(target).isNotNull())
-            if not null_group:
-                seen = seen.where(F.col(partner).isNotNull())
-            pairs_seen = seen.select(F.col(partner).alias("partner"), F.col(target).alias("value")).distinct()
-            parts.append(
-                pairs_seen.groupBy("partner")
-                .agg(F.max("value").alias("donor"))
-                .select(F.lit(target).alias("target"), "partner", "donor")
-            )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        for target, partner in [(name, code), (code, name)] if both_ways else [(name, code)]:
+            entries.append(F.struct(F.lit(target).alias("target"), F.col(partner).alias("partner"), F.col(target).alias("value")))
+    seen = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    if not null_group:
+        seen = seen.where(F.col("partner").isNotNull())
+    return seen.distinct().groupBy("target", "partner").agg(F.max("value").alias("donor"))
 
 
 def apply_donors(

@@ -21,11 +21,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from faregate.functions.calendar import calendar_day
 from faregate.functions.values import whole_amount
 from faregate.plans.transit import RAW_COLUMNS, RAW_SCHEMA
+from faregate.sources.tables import read_if_written
+from faregate.streaming.landing import ANY_FILE_AGE
 
 RESULT_SCHEMA = "date_key date, revenue bigint, trips bigint"
 
@@ -61,10 +62,7 @@ def daily_revenue_updates(taps: DataFrame) -> DataFrame:
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    try:
-        return spark.read.parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    return read_if_written(spark, output, RESULT_SCHEMA)
 
 
 def run_daily_revenue(
@@ -83,7 +81,7 @@ def run_daily_revenue(
     through the active streams of the session. ``state_provider=None`` keeps
     the session's state store. Returns the current result.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = daily_revenue_updates(reader.parquet(source))

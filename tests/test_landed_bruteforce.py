@@ -101,7 +101,7 @@ def brute_force(lines) -> tuple[list[tuple], list[tuple]]:
             continue
         for no, line in body:
             text = texts[no]
-            if no == 1 or text == "" or text == header or text.lstrip("﻿") == header:
+            if no == 1 or text == "" or text == header:
                 continue
             fields = tokenize(text)
             if fields is None or len(fields) != len(names):

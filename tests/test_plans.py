@@ -47,3 +47,11 @@ def test_filters_reach_the_scan(spark, data_dir):
 def test_narrow_jobs_read_only_their_columns(spark, data_dir):
     plan = executed_plan(jobs.cast_fare(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<transID:string,payAmount:double>" in plan
+
+
+def test_donors_come_from_one_scan(spark, data_dir):
+    from faregate.operators.cleaning import pair_donors
+
+    taps = spark.read.parquet(f"{data_dir}/sf0.001/taps.parquet")
+    pairs = [("corridorID", "corridorName"), ("tapInStops", "tapInStopsName"), ("tapOutStops", "tapOutStopsName")]
+    assert executed_plan(pair_donors(taps, pairs)).count("FileScan") == 1

@@ -78,3 +78,31 @@ def test_stream_ingest_equals_batch_and_survives_restarts(spark, data_dir, scrat
     assert bronze.columns == RAW_COLUMNS
     assert rows_of(bronze.collect()) == rows_of(expected.collect())
     assert read_quarantine(spark, args[1]).count() == batch.count()
+
+
+def test_files_dated_long_ago_are_loaded(spark, data_dir, scratch):
+    import os
+    import time
+
+    staged, landing, taps = (f"{scratch}/{name}" for name in ("staged", "landing", "taps"))
+    os.makedirs(staged)
+    os.makedirs(landing)
+    paths = land(spark, data_dir, staged)[:2]
+    args = (landing, f"{scratch}/bronze", f"{scratch}/quarantine", f"{scratch}/landing-progress")
+    long_ago = time.time() - 10 * 86400
+    write_chunks(spark, data_dir, f"{scratch}/chunks", 2)
+    chunks = sorted(p for p in os.listdir(f"{scratch}/chunks") if p.endswith(".parquet"))
+    os.makedirs(taps)
+    counts = []
+    for path, chunk, date in zip(paths, chunks, (None, long_ago)):
+        shutil.copy(path, landing)
+        shutil.copy(f"{scratch}/chunks/{chunk}", taps)
+        if date:
+            os.utime(f"{landing}/{os.path.basename(path)}", (date, date))
+            os.utime(f"{taps}/{chunk}", (date, date))
+        run_landed_ingest(spark, *args)
+        revenue = run_daily_revenue(spark, taps, f"{scratch}/revenue-progress", f"{scratch}/revenue")
+        counts.append(spark.read.parquet(f"{scratch}/landing-progress/loaded_files").count())
+    assert counts == [1, 2]
+    batch = daily_revenue_updates(spark.read.parquet(f"{scratch}/chunks"))
+    assert rows_of(revenue.collect()) == rows_of(batch.collect())
