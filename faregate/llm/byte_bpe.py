@@ -18,12 +18,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
-from faregate.llm.texts import WordCache, add_columns, int_lists, once
+from faregate.llm.texts import WordCache, add_columns, col, int_lists, once
 
 #: Texts are split into matches of this pattern, which are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -141,9 +142,18 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", offsets: bool = Tr
     return add_columns(df, text, outputs, partial(encode_texts, shared, f"byte bpe {hash(written)}", offsets), 1 << 20)
 
 
-def decode_ids(shared, rows: list[list[int] | None]) -> list[pa.Array]:
-    token = shared.value.__getitem__
-    return [pa.array([None if ids is None else b"".join(map(token, ids)) for ids in rows], pa.binary())]
+def decode_ids(shared, rows: pa.ListArray) -> list[pa.Array]:
+    """The bytes of each row's tokens, copied from the joined bytes of the vocabulary."""
+    joined, start, size = shared.value
+    ids = rows.flatten().to_numpy()
+    if len(ids) and not 0 <= ids.min() <= ids.max() < len(size):
+        raise ValueError("a token id is not in the vocabulary")
+    sizes = size[ids]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    data = joined[np.arange(ends[-1]) + np.repeat(start[ids] - ends[:-1], sizes)]
+    tokens = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends[tokens].astype(np.int32)), pa.py_buffer(data)])
+    return [pc.if_else(rows.is_valid(), found, pa.scalar(None, pa.binary()))]
 
 
 def decode(df: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
@@ -154,5 +164,9 @@ def decode(df: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
     """
     byte_of = {c: b for b, c in byte_characters().items()}
     vocabulary = build_tokenizer(read_ranks(rank_file)).get_vocab()
-    table = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-    return add_columns(df, ids, "decoded binary", partial(decode_ids, df.sparkSession.sparkContext.broadcast(table)), 1 << 20)
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        tokens[i] = bytes(byte_of[c] for c in token)
+    size = np.array([len(t) for t in tokens])
+    shared = df.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size, size))
+    return add_columns(df.withColumn(ids, col(ids).cast("array<int>")), ids, "decoded binary", partial(decode_ids, shared), 1 << 20, arrow=True)

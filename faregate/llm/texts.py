@@ -27,13 +27,13 @@ def others(df: DataFrame, *taken: str) -> list[str]:
 
 
 def add_columns(
-    df: DataFrame, source: str | list[str], outputs: str, work: Callable[..., list[pa.Array]], slice_bytes: int = SLICE_BYTES
+    df: DataFrame, source: str | list[str], outputs: str, work: Callable[..., list[pa.Array]], slice_bytes: int = SLICE_BYTES, arrow: bool = False
 ) -> DataFrame:
     """``df`` with columns that ``work`` makes from the column ``source``, or from several.
 
     ``outputs`` names them as DDL; ``work`` gets the values of some rows, a
-    list for each source, and returns one Arrow array per output. A column of
-    ``df`` that has an output's name is replaced.
+    list for each source (an Arrow array with ``arrow``), and returns one Arrow
+    array per output. A column of ``df`` that has an output's name is replaced.
     """
     sources = [source] if isinstance(source, str) else source
     made = T.StructType.fromDDL(outputs).fields
@@ -46,7 +46,7 @@ def add_columns(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, at[0], slice_bytes):
-                yield pa.RecordBatch.from_arrays([*part.columns[:n], *work(*(part.column(i).to_pylist() for i in at))], names=names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:n], *work(*(part.column(i) if arrow else part.column(i).to_pylist() for i in at))], names=names)
 
     return df.select(*map(col, read)).mapInArrow(run, schema)
 
