@@ -43,7 +43,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``token_ids``; ``text`` is what they decode to."""
     ranks = jobs.vocabulary("byte_bpe_50k.tiktoken", None)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.withColumn("text", F.coalesce("text", F.lit(""))), ranks, offsets=False).drop("text"), ranks)
+    encoded = byte_bpe.encode(docs.withColumn("text", F.coalesce("text", F.lit(""))), ranks, offsets=False)
+    encoded = materialize(encoded.drop("text"))  # so that encoders and decoders don't take memory side by side
+    decoded = byte_bpe.decode(encoded, ranks)
     return decoded.withColumn("text", F.decode("decoded", "UTF-8")).select(*docs.columns, "token_ids")
 
 
