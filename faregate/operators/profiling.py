@@ -11,7 +11,7 @@ Two plans, each a single scan:
   copying every row once per column).
 
 ``approx=True`` replaces exact distinct counts and medians with sketches
-(HyperLogLog++ and a quantile summary) inside the wide aggregate, so memory
+(HyperLogLog and a quantile summary) inside the wide aggregate, so memory
 per task is bounded: the variant for large deliveries.
 """
 
@@ -33,9 +33,10 @@ INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
-# Relative standard deviation of the distinct-count sketch, and the accuracy
-# of the quantile summary (rank error at most 1 / accuracy of the count).
-APPROX_RSD = 0.01
+# Size of the distinct-count sketch (2 ** 14 registers, a standard error of
+# under 1 %), and the accuracy of the quantile summary (rank error at most
+# 1 / accuracy of the count).
+SKETCH_BITS = 14
 APPROX_ACCURACY = 1_000
 
 
@@ -130,26 +131,21 @@ def _holds_rank(rank: Column) -> Column:
     return (F.col("upto") - F.col("n") < rank) & (rank <= F.col("upto"))
 
 
-def approx_distinct_counts(df: DataFrame) -> DataFrame:
-    """Sketched ``column_name, distinct_count``: one HyperLogLog++ per column name,
-    merged from per-task partial sketches."""
-    return _long_format(df).groupBy("column_name").agg(
-        F.approx_count_distinct("value", APPROX_RSD).alias("distinct_count")
-    )
-
-
-def render_number(x: Column) -> Column:
-    """A number as plain decimal text (no exponent)."""
-    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ".0")
-    short = (F.abs(x) < F.lit(1e7)) & ((F.abs(x) >= F.lit(1e-3)) | (x == F.lit(0.0)))
-    return F.when(x.isNull(), F.lit(None)).when(short, x.cast("string")).otherwise(plain)
+def plain_number(text: Column) -> Column:
+    """The text of a double with all of its digits and no exponent."""
+    sign, whole, part, power = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5))
+    part, power = F.regexp_replace(part, "0+$", ""), power.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, part)
+    behind = F.substring(part, power + 1, F.length(part))
+    large = F.concat(sign, whole, F.rpad(part, power, F.lit("0")), F.lit("."), F.when(behind == "", "0").otherwise(behind))
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
 
 
 def _as_text(c: Column, dt: T.DataType) -> Column:
-    """A column's min or max written as text in its own type."""
+    """A column's min or max written as text in its own type, a double's with an exponent."""
     slot = _slot(dt)
     if slot == "d":
-        return render_number(c.cast("double"))
+        return c.cast("double").cast("string")
     if slot == "t":
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
@@ -168,6 +164,9 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        if approx:
+            hashed = F.when(c.isNotNull(), F.xxhash64(c))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_BITS))).alias(f"distinct{i}"))
         if _slot(f.dataType) in ("l", "d"):
             x = c.cast("double")
             aggs += [
@@ -189,24 +188,22 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
             F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(_slot(f.dataType) == "d").alias("fractional"),
             F.col("__rows").cast("bigint").alias("row_count"),
             F.col(f"n{i}").cast("bigint").alias("non_null"),
             _as_text(F.col(f"lo{i}"), f.dataType).alias("min"),
             _as_text(F.col(f"hi{i}"), f.dataType).alias("max"),
             numeric("avg", i, f).alias("avg"),
-            (numeric("med", i, f) if approx else F.lit(None).cast("double")).alias("sketched_median"),
+            *([F.col(f"distinct{i}").alias("distinct_count"), numeric("med", i, f).alias("median")] if approx else []),
             numeric("sdp", i, f).alias("std_dev_population"),
             numeric("sds", i, f).alias("std_dev_sample"),
         )
         for i, f in enumerate(fields)
     ]
     per_column = wide.select(F.inline(F.array(*entries)))
-    distinct_counts = approx_distinct_counts(df) if approx else exact_distinct_counts(df)
-    counted = per_column.join(distinct_counts, "column_name", "left")
-    if approx:
-        counted = counted.withColumn("median", F.col("sketched_median"))
-    else:
-        counted = counted.join(exact_medians(df), "column_name", "left")
+    counted = per_column
+    if not approx:
+        counted = counted.join(exact_distinct_counts(df), "column_name", "left").join(exact_medians(df), "column_name", "left")
     rows = F.col("row_count")
     distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
 
@@ -221,8 +218,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
         distinct.alias("distinct_count"),
         share(distinct).alias("distinct_proportion"),
         (distinct == rows).alias("is_unique"),
-        "min",
-        "max",
+        *[F.when(F.col("fractional"), plain_number(F.col(c))).otherwise(F.col(c)).alias(c) for c in ("min", "max")],
         "avg",
         F.col("median").cast("double").alias("median"),
         "std_dev_population",

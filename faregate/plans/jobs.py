@@ -30,6 +30,7 @@ CHECK_RULES = "check_rules.parquet"
 DATABASE = "faregate"
 BRONZE_TABLE = f"{DATABASE}.bronze_taps"
 LANDED_BRONZE_TABLE = f"{DATABASE}.bronze_taps_landed"
+INFERRED_BRONZE_TABLE = f"{DATABASE}.bronze_taps_inferred"
 QUARANTINE_TABLE = f"{DATABASE}.quarantine_lines"
 
 
@@ -325,8 +326,16 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the landed exports with types inferred from their text."""
-    return landed.read_exports_inferred(read_tap_lines(spark, folder), transit.RAW_COLUMNS)
+    """Read every line and column of the landed exports, with types inferred from their text."""
+    return landed.read_exports_inferred(read_tap_lines(spark, folder))
+
+
+def ingest_inferred_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed exports into a bronze table with inferred types; list its values by line and column."""
+    with intermediate_copies(spark):
+        rows = landed.read_exports_inferred(read_tap_lines(spark, folder), ("bigint", "double", "timestamp_ntz"), located=True)
+        bronze = load_bronze(rows, INFERRED_BRONZE_TABLE, table_location(spark, INFERRED_BRONZE_TABLE))
+    return landed.values_by_column(bronze)
 
 
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as dt
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
-from faregate.operators.profiling import PROFILE_COLUMNS, profile
+from faregate.operators.profiling import PROFILE_COLUMNS, plain_number, profile
 
 ROWS = [
     ("a", 3, 1.5, dt.datetime(2023, 4, 1, 6, 0, 0)),
@@ -79,3 +80,17 @@ def test_approx_profile_error_bounds_on_taps(spark, data_dir):
         middle = (n + 1) / 2
         nearest = min(max(middle, below + 1), at_most)
         assert below < at_most and abs(nearest - middle) <= 0.01 * n
+
+
+def test_numbers_are_written_with_all_digits(spark):
+    values = [1.5e-15, -2.0e-4, 0.0, 12.25, 1.0e7, 123456789.125, -1.5e30]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in df.select(plain_number(F.col("x").cast("string"))).collect()] == [
+        "0.0000000000000015", "-0.0002", "0.0", "12.25", "10000000.0", "123456789.125", "-15" + "0" * 29 + ".0",
+    ]
+
+
+def test_approx_profile_is_one_scan(spark, tmp_path):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{tmp_path}/rows")
+    plan = profile(spark.read.parquet(f"{tmp_path}/rows"), approx=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
