@@ -3,9 +3,9 @@ check gold, and report every check.
 
 Order matters and is fixed:
 
-1. Staging is built once and checkpointed to the shared checkpoint folder;
-   every gold table and check reads that copy, and its lineage no longer
-   reaches back to bronze. It is published as a (session) view.
+1. Staging is built once and stored as a table, so no later query reaches back
+   to bronze. A (session) view shows it. Without a target it is a copy in the
+   shared checkpoint folder.
 2. Staging checks run before any gold write. Failing values of checks with
    ``store_failures`` replace their audit tables first; then, if any staging
    check has status ``error``, gold is left untouched and every gold check is
@@ -153,28 +153,28 @@ def refresh(
     suite = suite or ("normalized" if normalized else "star")
     builders = NORMALIZED_MODELS if normalized else STAR_MODELS
     selected = load_rules(rules, suite)
-    if target is not None:
-        # The published view is the staging definition itself, a lazy relation
-        # that outlives the run; the run works from its own checkpointed copy,
-        # which is removed at the end.
-        publish_view(transit.stage_trips(bronze, options), f"{target.database}_staging")
     with intermediate_copies(spark):
-        counts = _refresh_counts(bronze, selected, builders, target, options)
+        staging = transit.stage_trips(bronze, options)
+        if target is None:
+            staging = materialize(staging)
+        else:
+            # Staging is computed once; the view and the models read the stored table.
+            staging = publish_table(staging, target.table(STAGING), target.location(spark, STAGING))
+            publish_view(staging, f"{target.database}_staging")
+        counts = _refresh_counts(staging, selected, builders, target)
     rows = [report_row(r, counts[r.rule_id]) for r in selected]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def _refresh_counts(
-    bronze: DataFrame,
+    staging: DataFrame,
     selected: Sequence[Rule],
     builders: Mapping[str, Builder],
     target: Target | None,
-    options: transit.StagingOptions,
 ) -> dict[int, int | None]:
-    spark = bronze.sparkSession
+    spark = staging.sparkSession
     staging_rules = [r for r in selected if r.model == STAGING]
     gold_rules = [r for r in selected if r.model != STAGING]
-    staging = materialize(transit.stage_trips(bronze, options))
     counts: dict[int, int | None] = dict(check_models(staging_rules, {STAGING: staging}, target))
     gate_open = all(report_row(r, counts[r.rule_id])["status"] != "error" for r in staging_rules)
 
