@@ -37,11 +37,11 @@ def site_boilerplate(df: DataFrame, text: str, site: str, max_ratio: float, min_
     return materialize(common.groupBy(F.col("site").alias("boilerplate_site")).agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate(df: DataFrame, text: str = "text", site: str = "source", max_ratio: float = 0.1, min_pages: int = 20) -> DataFrame:
+def drop_boilerplate(df: DataFrame, text: str = "text", site: str = "source", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """``df`` with boilerplate lines taken out of ``text``, and their number in ``lines_removed``.
 
     A line goes if it is on over ``max_ratio`` of its site's pages, and on
-    ``min_pages`` at least, so that small sites lose nothing by chance. Each
+    ``min_pages`` at least: two pages of a small site can share a line by chance. Each
     row is a page, repeated rows too; a line counts once for each page. Blank
     lines stay. Rows without a site form one site. A missing text stays
     missing. No row is dropped; an existing ``lines_removed`` is replaced.

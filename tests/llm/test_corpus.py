@@ -85,6 +85,14 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert Counter(r.lines_removed for r in rows) == {1: 39, 0: 3}  # the only page without a source keeps its lines
 
 
+@pytest.mark.parametrize("pages", [4, 10, 50])
+def test_small_sites_lose_their_menu_too(spark, pages):
+    shared = max(2, pages // 10)  # on a tenth of the pages or on two: not boilerplate
+    texts = ["menu\n" + "shared\n" * (i < shared) + f"own line {i}" for i in range(pages)]
+    docs = spark.createDataFrame([(t, "s") for t in texts], "text string, source string")
+    assert sorted(r.text for r in boilerplate.drop_boilerplate(docs).collect()) == sorted(t.removeprefix("menu\n") for t in texts)
+
+
 def test_suffix_arrays_are_sorted():
     pick = random.Random(1)
     for _ in range(50):
