@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from faregate.llm import boilerplate, byte_bpe, decontamination, jobs, language, simhash
 from faregate.operators.joins import materialize
 
-#: A text that is less like every known language than this is in none of them.
-LEAST_LIKENESS = 0.1
+#: A text that is less like every known language than this is in none of them. Sentences in other
+#: languages with Latin letters score up to 0.36 and random letters 0.26, documents in a known one 0.41 or more.
+LEAST_LIKENESS = 0.38
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -217,3 +217,15 @@ def test_pipeline_stages_keep_the_columns(spark, scratch):
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert rows and all(r.token_ids for r in rows)
     assert not {"12 34", None, "question one is about rivers"} & {r.text for r in rows}
+
+
+def test_texts_in_unknown_languages_go(spark):
+    """Made-up labelled sentences, and texts that are in neither of their languages."""
+    english = "all people are born free and equal in dignity and rights and they should act towards one another in a spirit of brotherhood because the law of the land is the same for them"
+    german = "alle menschen sind frei und gleich an würde und rechten geboren und sie sollen einander im geist der brüderlichkeit begegnen weil das gesetz des landes für sie das gleiche ist"
+    foreign = ["wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", "bütün insanlar hür haysiyet ve haklar bakımından eşit doğarlar", "xqzvkj wpfyq jjxkz qvwzx kpqjy zzxqv"]
+    short = ["the people", "das gesetz", "free and equal", "alle menschen"]
+    texts = [(english, "en"), (german, "de")] * 20 + [(t, None) for t in foreign + short]
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, (t, lang) in enumerate(texts)], RAW)
+    found = {r.text: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {english: "en", german: "de", "the people": "en", "das gesetz": "de", "free and equal": "en", "alle menschen": "de"}
