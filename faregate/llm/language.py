@@ -23,7 +23,7 @@ from faregate.llm.texts import add_columns, col
 UNDETERMINED = "und"
 BLANK = ord(" ")
 PROFILE_SIZE = 400
-#: About so many labelled documents are read for the profiles.
+#: About so many labelled documents of each language are read for its profile.
 SAMPLE_ROWS = 20_000
 
 
@@ -51,14 +51,15 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[str, list[int]]:
-    """The most frequent n-grams of each language, from a random sample of about ``sample_rows`` rows.
+    """The most frequent n-grams of each language, from a random sample of about ``sample_rows`` of its rows.
 
+    A language with fewer rows is learned from all of them, however many the others have.
     Rows without a text or language are left out; ties in frequency go to the smaller n-gram.
     """
     rows = labelled.select(col(lang).cast("string").alias("lang"), col(text).cast("string").alias("text")).dropna()
-    total = rows.select("lang").count()
-    if total > sample_rows:
-        rows = rows.sample(sample_rows / total, seed)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row for each language
+    if max(sizes.values(), default=0) > sample_rows:
+        rows = rows.sampleBy("lang", {name: min(1.0, sample_rows / size) for name, size in sizes.items()}, seed)
 
     def count(batches):
         totals: dict[str, Counter] = {}

@@ -178,6 +178,14 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.identify(documents(spark, ["text"]), {}).collect()} == {"und"}
 
 
+def test_rare_languages_keep_their_profile(spark):
+    labelled = spark.range(3000).select(F.lit("the house and the garden").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([("das haus und der garten", "de"), ("la maison et le jardin", "fr")], "text string, lang string")
+    profiles = language.learn_profiles(labelled.union(rare), sample_rows=20)
+    assert profiles.keys() == {"de", "en", "fr"}
+    assert profiles["de"] == language.learn_profiles(rare)["de"]
+
+
 def test_quality_cascade_order_doesnt_change_verdicts(spark):
     good = " ".join(f"word{i} text{i}" for i in range(40))
     texts = [good, good.upper(), good.replace(" ", " ### "), "short", *ODD]
