@@ -66,12 +66,11 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[bytes, bytes, bytes]]:
-    """For each word its ids and the first and last offsets of its tokens, as 32-bit numbers."""
-    raw = lambda numbers: np.array(numbers, np.int32).tobytes()
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word, as 32-bit numbers."""
     for i in range(0, len(words), 1000):
         for e in tokenizer.encode_batch(words[i : i + 1000], add_special_tokens=False):
-            yield raw(e.ids), raw([a for a, _ in e.offsets]), raw([b for _, b in e.offsets])
+            yield np.array(e.ids, np.int32).tobytes()
 
 
 class IdEncoder:
@@ -83,8 +82,10 @@ class IdEncoder:
         vocabulary = tokenizer.get_vocab()
         self.first = np.zeros(max(vocabulary.values()) + 1, bool)
         self.first[[i for token, i in vocabulary.items() if token[0] == blank]] = True
+        self.size = np.zeros(len(self.first), np.int64)  # bytes of each token
+        self.size[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.spaced = WordCache(self.encode_spaced, most=300_000)
-        self.others = WordCache(lambda words: (i for i, _, _ in encode_words(tokenizer, words)), most=50_000)
+        self.others = WordCache(partial(encode_words, tokenizer), most=50_000)
 
     def encode_spaced(self, cores: list[str]) -> Iterator[bytes]:
         """Ids of words of letters with a space before each: their first tokens alone begin with one."""
@@ -95,7 +96,7 @@ class IdEncoder:
             raw = ids.tobytes()
             yield from (raw[a:b] for a, b in zip(starts, starts[1:], strict=False))
 
-    def __call__(self, words: list[str]) -> Iterator[tuple[bytes]]:
+    def __call__(self, words: list[str]) -> Iterator[bytes]:
         split = []
         for word in words:
             m = PLAIN.fullmatch(word)
@@ -105,27 +106,33 @@ class IdEncoder:
                 split.append((word, None, ""))
         self.spaced.learn({s[1] for s in split if s[1]})
         self.others.learn({x for s in split for x in (s[0], s[2])})
-        return ((self.others[a] + (self.spaced[core] if core else b"") + self.others[b],) for a, core, b in split)
+        return (self.others[a] + (self.spaced[core] if core else b"") + self.others[b] for a, core, b in split)
+
+
+def token_offsets(text: str, sizes: np.ndarray) -> tuple[bytes, bytes]:
+    """The first characters of a text's tokens and those behind their last, from the tokens' bytes."""
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    if text.isascii():
+        return starts.astype(np.int32).tobytes(), ends.astype(np.int32).tobytes()
+    raw = np.frombuffer(text.encode(), np.uint8)
+    character = np.cumsum(raw & 0xC0 != 0x80, dtype=np.int32) - 1  # of each byte
+    return character[starts].tobytes(), (character[ends - 1] + 1).astype(np.int32).tobytes()
 
 
 def encode_texts(shared, key: str, offsets: bool, texts: list[str | None]) -> list[pa.Array]:
-    def load() -> WordCache:
-        tokenizer = Tokenizer.from_str(shared.value)
-        return WordCache(partial(encode_words, tokenizer) if offsets else IdEncoder(tokenizer), most=250_000)
+    def load() -> tuple[WordCache, np.ndarray]:
+        encoder = IdEncoder(Tokenizer.from_str(shared.value))
+        return WordCache(encoder, most=250_000), encoder.size
 
-    known = once(f"{key} {offsets}", load)
+    known, size = once(key, load)
     split = [WORD_START.split(text or "") for text in texts]
     known.learn(set().union(*split))
-    found = [[known[w] for w in words] for words in split]
-    columns = [int_lists([b"".join([f[0] for f in row]) for row in found], pa.int32())]
+    found = [b"".join([known[w] for w in words]) for words in split]
+    columns = [int_lists(found, pa.int32())]
     if offsets:
-        starts, ends = [], []
-        for words, row in zip(split, found, strict=True):
-            length = np.fromiter(map(len, words), np.int32, len(words))
-            base = np.repeat(np.cumsum(length, dtype=np.int32) - length, [len(f[0]) // 4 for f in row])
-            starts.append((base + np.frombuffer(b"".join([f[1] for f in row]), np.int32)).tobytes())
-            ends.append((base + np.frombuffer(b"".join([f[2] for f in row]), np.int32)).tobytes())
-        columns += [int_lists(starts, pa.int32()), int_lists(ends, pa.int32())]
+        both = [token_offsets(text or "", size[np.frombuffer(ids, np.int32)]) for text, ids in zip(texts, found, strict=True)]
+        columns += [int_lists([b[i] for b in both], pa.int32()) for i in (0, 1)]
     return columns
 
 

@@ -47,12 +47,15 @@ def token_lengths(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
+    """Digests of each document's byte-level BPE ids, of their character offsets and of the bytes they decode to."""
     ranks = vocabulary("byte_bpe_50k.tiktoken", tokenizers)
-    encoded = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks, offsets=False)
-    decoded = byte_bpe.decode(encoded.drop("text"), ranks)
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    digest = lambda numbers: F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " "), 256)
+    digests = encoded.select("doc_id", "token_ids", digest("token_starts").alias("starts_sha256"), digest("token_ends").alias("ends_sha256"))
+    decoded = byte_bpe.decode(digests, ranks)
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "starts_sha256", "ends_sha256"
+    )
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from faregate.llm import boilerplate, byte_bpe, decontamination, language, quality, records, repeats, simhash, token_counts, toxicity
+from faregate.llm import boilerplate, byte_bpe, decontamination, jobs, language, quality, records, repeats, simhash, token_counts, toxicity
 from faregate.llm.components import connected
 from faregate.llm.suffixes import suffix_array
 
@@ -57,6 +58,19 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
                 assert r.token_starts[0] == 0 and r.token_ends[-1] == len(r.text)
 
 
+def test_byte_token_job_covers_the_offsets(spark, scratch):
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_str(byte_bpe.build_tokenizer(byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_50k.tiktoken")).to_str())
+    texts = ODD + random_texts(8, ["word", "Ünï", "日本", "👍🏽", "it's", "\n", " ", "x1,", "ça!"], 40, 30)
+    documents(spark, texts).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(f"{scratch}/documents.parquet")
+    text_of = {r.doc_id: r.text or "" for r in jobs.table(spark, scratch, "documents").collect()}
+    digest = lambda numbers: hashlib.sha256(" ".join(map(str, numbers)).encode()).hexdigest()
+    for r in jobs.byte_tokens(spark, scratch, TOKENIZERS).collect():
+        offsets = exact.encode(text_of[r.doc_id], add_special_tokens=False).offsets
+        assert (r.starts_sha256, r.ends_sha256) == (digest(a for a, _ in offsets), digest(b for _, b in offsets))
+
+
 def test_records_round_trip_in_order(spark, scratch):
     from tokenizers import Tokenizer
 
