@@ -101,19 +101,28 @@ def pair_donors(
     ``both_ways`` a pair (a, b) fills b from a and a from b; otherwise only b
     from a. Partner and value columns of all pairs must share one type.
 
-    All directions come from one scan: each row is turned into its (target,
-    partner, value) entries. A hash-based ``distinct`` of these runs first,
-    with map-side combining, so the string ``MAX`` (a sort-based aggregate in
-    Spark) only sees the few distinct ones, however many rows share one partner value.
+    All directions come from one scan: each row gives its (pair, code, name)
+    entries, and a hash-based ``distinct`` with map-side combining leaves the few
+    combinations that occur, however many rows there are. Both directions and
+    the string ``MAX`` (a sort-based aggregate in Spark) work on those only.
     """
-    entries = []
-    for code, name in pairs:
-        for target, partner in [(name, code), (code, name)] if both_ways else [(name, code)]:
-            entries.append(F.struct(F.lit(target).alias("target"), F.col(partner).alias("partner"), F.col(target).alias("value")))
-    seen = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    entries = [
+        F.struct(F.lit(i).alias("pair"), F.col(code).alias("code"), F.col(name).alias("name"))
+        for i, (code, name) in enumerate(pairs)
+    ]
+    seen = df.select(F.inline(F.array(*entries))).distinct()
+
+    def fill(targets: list[str], partner: str, value: str) -> Column:
+        target = F.element_at(F.array(*map(F.lit, targets)), F.col("pair") + 1)
+        return F.struct(target.alias("target"), F.col(partner).alias("partner"), F.col(value).alias("value"))
+
+    fills = [fill([name for _, name in pairs], "code", "name")]
+    if both_ways:
+        fills.append(fill([code for code, _ in pairs], "name", "code"))
+    donors = seen.select(F.inline(F.array(*fills))).where(F.col("value").isNotNull())
     if not null_group:
-        seen = seen.where(F.col("partner").isNotNull())
-    return seen.distinct().groupBy("target", "partner").agg(F.max("value").alias("donor"))
+        donors = donors.where(F.col("partner").isNotNull())
+    return donors.groupBy("target", "partner").agg(F.max("value").alias("donor"))
 
 
 def apply_donors(
