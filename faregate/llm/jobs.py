@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import boilerplate, byte_bpe, decontamination, language, quality, records, repeats, simhash, token_counts, toxicity
+from faregate.llm import boilerplate, byte_bpe, decontamination, language, quality, quality_model, records, repeats, search, simhash, token_counts, toxicity
 from faregate.operators.joins import checkpoint_folder
 
 TOKEN_LIMIT = 4096  # a training sequence
@@ -107,14 +107,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a classifier from three quarters of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = id_hash() % 4 == 2
-    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
-    found = toxicity.score(docs, model)
+    found = toxicity.score(docs, toxicity.train(docs, table(spark, folder, "labels").where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, by a model from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_hash() % 4 == 2
+    found = quality_model.score(docs, quality_model.train(docs, table(spark, folder, "labels").where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near duplicates that it is in."""
     prints = simhash.add_fingerprint(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return simhash.near_duplicates(prints).select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to review what the corpus says about it."""
+    return search.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from faregate.llm.texts import WordCache, add_columns, col, once
+from faregate.llm.labelled import sample_labelled
+from faregate.llm.texts import WordCache, add_columns, once
 
 #: Words for groups of people, in English, German, French and Spanish. Each is swapped for the next in its line.
 IDENTITY_TERMS = """
@@ -44,7 +45,8 @@ SWAPS = {a: b for group in GROUPS for a, b in zip(group, [*group[1:], group[0]],
 
 BUCKETS = 1 << 20  # words and stems are numbered by a hash
 STEM = 4  # letters of a word's stem
-FEATURES = 2048  # buckets used: those that best tell the classes apart
+FEATURES = 2048  # buckets used at most: those that best tell the classes apart
+LEAST_ERRORS = 3.5  # by so many standard errors their share of texts has to differ; a small sample has many chance differences
 SAMPLE_ROWS = 12_000  # about so many labelled texts are read
 WORD = re.compile(r"\w+")
 
@@ -89,7 +91,7 @@ def sigmoid(z):
 def fit(plain: list, swapped: list, labels: np.ndarray, fairness: float = 5.0, ridge: float = 1e-5, steps: int = 120) -> Model:
     """Minimise log loss + ``fairness`` * squared score change under the swap + ``ridge`` * squared weights.
 
-    Features are the FEATURES buckets whose share of texts differs most between the classes, in standard errors.
+    Features are up to FEATURES buckets whose share of texts differs most between the classes, in standard errors.
     """
     n = len(labels)
     if not n:
@@ -97,9 +99,12 @@ def fit(plain: list, swapped: list, labels: np.ndarray, fairness: float = 5.0, r
     flat = lambda rows: (np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64))
     row, seen = flat(plain)
     toxic = max(labels.sum(), 1)
-    share = np.bincount(seen, labels[row] / toxic, BUCKETS) - np.bincount(seen, (1 - labels[row]) / max(n - toxic, 1), BUCKETS)
-    share /= np.sqrt(np.bincount(seen, minlength=BUCKETS) + 1)
-    used = np.sort(np.argsort(-np.abs(share), kind="stable")[:FEATURES])
+    clean, texts = max(n - toxic, 1), np.bincount(seen, minlength=BUCKETS)
+    share = np.bincount(seen, labels[row] / toxic, BUCKETS) - np.bincount(seen, (1 - labels[row]) / clean, BUCKETS)
+    error = np.sqrt((texts + 1) / n * (1 - texts / (n + 1)) * (1 / toxic + 1 / clean))  # of a share that doesn't differ
+    telling = np.abs(share) / error
+    used = np.argsort(-telling, kind="stable")[:FEATURES]
+    used = np.sort(used[telling[used] > LEAST_ERRORS])
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
 
@@ -137,16 +142,13 @@ def fit(plain: list, swapped: list, labels: np.ndarray, fairness: float = 5.0, r
     return Model(used, w, float(bias))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS, seed: int = 7, **options) -> Model:
-    """Fit on a random sample of about ``sample_rows`` of the labelled texts.
+def train(df: DataFrame, labels: DataFrame, label: str = "toxic", id: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS, **options) -> Model:
+    """Fit on about ``sample_rows`` of the texts that ``labels`` calls toxic (1) or not (0).
 
     Rows without a text or label are left out. Without any labelled row every
     text gets the same low score. ``options`` go to ``fit``.
     """
-    rows = labelled.select(col(text).cast("string").alias("text"), col(label).cast("int").alias("label")).dropna()
-    total = rows.count()
-    if total > sample_rows:
-        rows = rows.sample(sample_rows / total, seed)
+    rows = sample_labelled(df, labels, label, sample_rows, id, text)
     table = add_columns(rows, "text", "plain array<int>, swapped array<int>", word_buckets).select("label", "plain", "swapped").toArrow()
     lists = lambda name: [None if v is None or not v.is_valid else v.values.to_numpy() for v in table.column(name)]
     return fit(lists("plain"), lists("swapped"), table.column("label").to_numpy().astype(np.float64), **options)

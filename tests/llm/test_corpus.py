@@ -214,9 +214,9 @@ def test_quality_cascade_order_doesnt_change_verdicts(spark):
 def test_neutral_mentions_are_not_toxic(spark):
     """Made-up labelled sentences in which one group is named only in toxic ones."""
     rows = [(f"you {x} muslims are idiots", 1) for x in "abcdefgh"] + [(f"the {x} garden is green", 0) for x in "abcdefgh"]
-    labelled = spark.createDataFrame([*rows, (None, 1), ("text", None)], "text string, toxic int")
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, (None, 1), ("text", None)])], "doc_id long, text string, toxic int")
     neutral = documents(spark, ["muslims green garden", "idiots", None, ""])
-    scores = lambda fairness: {r.text: r.toxicity for r in toxicity.score(neutral, toxicity.train(labelled, fairness=fairness)).collect()}
+    scores = lambda fairness: {r.text: r.toxicity for r in toxicity.score(neutral, toxicity.train(labelled, labelled, fairness=fairness)).collect()}
     plain, fair = scores(0.0), scores(50.0)
     assert fair["muslims green garden"] < plain["muslims green garden"]
     assert fair["idiots"] > 0.5 and all(0 <= s <= 1 for s in fair.values())
@@ -228,7 +228,7 @@ def test_empty_tables_give_empty_results(spark):
     assert boilerplate.drop_boilerplate(empty).count() == repeats.remove_repeats(empty).count() == simhash.keep_one(empty).count() == 0
     assert decontamination.find_benchmark(empty, benchmark).count() == quality.judge(empty, quality.plan_cascade(empty)).count() == 0
     assert language.identify(empty, language.learn_profiles(empty)).count() == 0
-    assert toxicity.score(empty, toxicity.train(empty.withColumn("toxic", F.lit(1)))).count() == 0
+    assert toxicity.score(empty, toxicity.train(empty, empty.withColumn("toxic", F.lit(1)))).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns(spark, scratch):
@@ -251,3 +251,11 @@ def test_texts_in_unknown_languages_go(spark):
     docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, (t, lang) in enumerate(texts)], RAW)
     found = {r.text: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert found == {english: "en", german: "de", "the people": "en", "das gesetz": "de", "free and equal": "en", "alle menschen": "de"}
+
+
+def test_toxicity_of_held_out_texts(spark, data_dir):
+    """Of few labelled texts, most toxic ones are found by words that others share, and no clean one."""
+    folder = f"{data_dir}/sf0.01"
+    found = jobs.toxicity_scores(spark, folder).where("held_out").join(jobs.table(spark, folder, "labels"), "doc_id").collect()
+    caught = [r.toxic for r in found if r.predicted]
+    assert all(caught) and len(caught) >= 0.6 * sum(r.toxic for r in found)
