@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregate.llm.texts import col, others
+from faregate.llm.texts import col, others, unused
 from faregate.operators.joins import materialize
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def line_key(line: Column) -> Column:
     """A hash of a line without the white space around it; NULL if nothing is left."""
-    bare = F.trim(line)
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -48,9 +51,11 @@ def drop_boilerplate(df: DataFrame, text: str = "text", site: str = "source", ma
     """
     kept = others(df, "lines_removed")
     found = site_boilerplate(df, text, site, max_ratio, min_pages)
-    pages = df.select(*map(col, kept)).join(found, col(site).eqNullSafe(F.col("boilerplate_site")), "left")
+    known, common = unused(df, "known_site"), unused(df, "common_lines")
+    found = found.select(F.col("boilerplate_site").alias(known), F.col("boilerplate").alias(common))
+    pages = df.select(*map(col, kept)).join(found, col(site).eqNullSafe(F.col(known)), "left")
     lines = F.split(col(text), "\n")
-    stays = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("boilerplate", line_key(line)), F.lit(False)))
-    pages = pages.withColumn("boilerplate", F.when(F.col("boilerplate").isNotNull(), F.struct(F.array_join(stays, "\n").alias("text"), (F.size(lines) - F.size(stays)).alias("removed"))))
-    cleaned = F.when(F.col("boilerplate").isNull(), col(text)).otherwise(F.col("boilerplate.text")).alias(text)
-    return pages.select(*[cleaned if c == text else col(c) for c in kept], F.coalesce("boilerplate.removed", F.lit(0)).alias("lines_removed"))
+    stays = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(common, line_key(line)), F.lit(False)))
+    pages = pages.withColumn(common, F.when(F.col(common).isNotNull(), F.struct(F.array_join(stays, "\n").alias("text"), (F.size(lines) - F.size(stays)).alias("removed"))))
+    cleaned = F.when(F.col(common).isNull(), col(text)).otherwise(F.col(common)["text"]).alias(text)
+    return pages.select(*[cleaned if c == text else col(c) for c in kept], F.coalesce(F.col(common)["removed"], F.lit(0)).alias("lines_removed"))

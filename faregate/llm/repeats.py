@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.suffixes import suffix_array
-from faregate.llm.texts import add_columns, col, others
+from faregate.llm.texts import add_columns, col, others, unused
 from faregate.operators.joins import materialize
 
 #: Bytes of the grams that can be anchors.
@@ -41,6 +42,8 @@ GRAM = 100
 COMPARED = 4096
 COMPARED_BYTES = 1 << 20  # segments of about so many bytes share a suffix array
 
+SPAN = 1 << 20  # windows of a long text that are hashed at once
+
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 
 
@@ -74,22 +77,34 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def segments(text: bytes, length: int, gram: int) -> Iterator[tuple[int, int, int, int]]:
-    """For each segment its anchor's hash, the hash of its content, its start and its number of windows."""
-    if len(text) < length:
-        return
-    hashes = gram_hashes(np.frombuffer(text, np.uint8), gram)
-    smallest = sliding_minimum(hashes, length - gram + 1)
-    passed = hashes[: len(smallest) - 1] == smallest[:-1]  # the anchor itself drops out, though an equal gram may follow
-    first = np.flatnonzero(np.append(True, passed | (smallest[1:] != smallest[:-1])))
-    windows = np.diff(np.append(first, len(smallest)))
-    for anchor, start, n in zip(smallest[first].view(np.int64).tolist(), first.tolist(), windows.tolist(), strict=True):
-        yield anchor, xxhash.xxh3_64_intdigest(text[start : start + n + length - 1]) - (1 << 63), start, n
+def segments(text: bytes, length: int, gram: int, span: int = SPAN) -> Iterator[tuple[int, int, int, int]]:
+    """For each segment its anchor's hash, the hash of its content, its start and its number of windows.
+
+    Long texts are hashed in spans; a span starts with the last segment of the one before, whose end is beyond it.
+    """
+    at, last = 0, len(text) - length  # starts of windows
+    while at <= last:
+        hashes = gram_hashes(np.frombuffer(text, np.uint8, count=min(span + length - 1, len(text) - at), offset=at), gram)
+        smallest = sliding_minimum(hashes, length - gram + 1)
+        passed = hashes[: len(smallest) - 1] == smallest[:-1]  # the anchor itself drops out, though an equal gram may follow
+        first = np.flatnonzero(np.append(True, passed | (smallest[1:] != smallest[:-1])))
+        windows = np.diff(np.append(first, len(smallest)))
+        complete = len(first) if at + len(smallest) > last else len(first) - 1
+        for anchor, start, n in zip(smallest[first[:complete]].view(np.int64).tolist(), (first + at).tolist(), windows.tolist(), strict=False):
+            yield anchor, xxhash.xxh3_64_intdigest(text[start : start + n + length - 1]) - (1 << 63), start, n
+        at += len(smallest) if complete == len(first) else int(first[-1])
 
 
 def text_segments(length: int, gram: int, texts: list[str | None]) -> list[pa.Array]:
-    rows = [[dict(zip(("anchor", "content", "start", "windows"), s, strict=True)) for s in segments((t or "").encode("utf-8", "surrogatepass"), length, gram)] for t in texts]
-    return [pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])))]
+    """The segments of each text; equal ones that follow each other, as in runs of one character or word, are one row with their number in ``times``."""
+    rows = []
+    for text in texts:
+        alike = groupby(segments((text or "").encode("utf-8", "surrogatepass"), length, gram), key=lambda s: (*s[:2], s[3]))
+        rows.append([])
+        for (anchor, content, windows), same in alike:
+            start, times = next(same)[2], 1 + sum(1 for _ in same)
+            rows[-1].append({"anchor": anchor, "content": content, "start": start, "windows": windows, "times": times})
+    return [pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("times", pa.int32())])))]
 
 
 def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -183,7 +198,7 @@ def compare_segments(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def repeated_runs(rows: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """Runs of repeated windows (``anchor``, ``content``, ``first``, ``last``) for the segments ``found`` in ``rows``."""
-    kinds = materialize(found.groupBy("anchor", "content").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("key", "check", "start", "windows"))))
+    kinds = materialize(found.groupBy("anchor", "content").agg(F.sum("times").alias("times"), *(F.first(c).alias(c) for c in ("key", "check", "start", "windows"))))
     whole = kinds.where("times > 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))
     mixed = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     wanted = kinds.join(mixed, "anchor").groupBy("key", "check").agg(F.collect_list(F.struct("anchor", "content", "kinds", "start", "windows")).alias("wanted"))
@@ -229,13 +244,14 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length
     if length < 2 * GRAM:
         raise ValueError(f"strings must have {2 * GRAM} bytes at least")
     source = df.select(*map(col, others(df, "kept", "removed")))
-    keyed = source.withColumns({"repeat_key": F.xxhash64(col(text)), "repeat_check": F.xxhash64(col(id), col(text))})
-    rows = keyed.select(F.col("repeat_key").alias("key"), F.col("repeat_check").alias("check"), col(text).alias("text"))
-    listed = add_columns(rows, "text", "segments array<struct<anchor:long,content:long,start:int,windows:int>>", partial(text_segments, length, GRAM))
+    key, check, raw, places = (unused(source, name) for name in ("text_hash", "row_hash", "text_bytes", "repeat_runs"))
+    keyed = source.withColumns({key: F.xxhash64(col(text)), check: F.xxhash64(col(id), col(text))})
+    rows = keyed.select(F.col(key).alias("key"), F.col(check).alias("check"), col(text).alias("text"))
+    listed = add_columns(rows, "text", "segments array<struct<anchor:long,content:long,start:int,windows:int,times:int>>", partial(text_segments, length, GRAM))
     found = materialize(listed.select("key", "check", F.explode("segments").alias("s")).select("key", "check", "s.*"))
     runs = materialize(repeated_runs(rows.select("key", "check", F.col("text").cast("binary").alias("raw")), found, length))
-    runs = found.join(runs, ["anchor", "content"]).groupBy("key", "check").agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("repeat_runs"))
-    runs = runs.withColumnsRenamed({"key": "repeat_key", "check": "repeat_check"})
-    joined = keyed.join(runs, ["repeat_key", "repeat_check"], "left").withColumn("repeat_text", col(text).cast("binary"))
-    done = add_columns(joined.drop("repeat_key", "repeat_check"), ["repeat_text", "repeat_runs"], "kept binary, removed array<struct<start:int,end:int>>", partial(cut, length))
-    return done.drop("repeat_text", "repeat_runs")
+    first, last = F.col("start") + F.col("first"), F.col("start") + F.col("last") + (F.col("times") - 1) * F.col("windows")
+    runs = found.join(runs, ["anchor", "content"]).groupBy("key", "check").agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("runs"))
+    joined = keyed.join(runs.withColumnsRenamed({"key": key, "check": check, "runs": places}), [key, check], "left").withColumn(raw, col(text).cast("binary"))
+    done = add_columns(joined.drop(key, check), [raw, places], "kept binary, removed array<struct<start:int,end:int>>", partial(cut, length))
+    return done.drop(raw, places)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.components import connected
-from faregate.llm.texts import add_columns, col, others
+from faregate.llm.texts import add_columns, col, others, unused
 from faregate.operators.joins import materialize
 
 BITS = 64
@@ -53,9 +53,9 @@ def fingerprints(size: int, texts: list[str | None]) -> list[pa.Array]:
     return [pa.array([fingerprint((t or "").encode("utf-8", "surrogatepass"), size) for t in texts], pa.int64())]
 
 
-def add_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
+def add_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 3, name: str = "fingerprint") -> DataFrame:
     """``df`` with ``fingerprint``: the 64 bits as a signed long. A missing text is like an empty one."""
-    return add_columns(df, text, "fingerprint long", partial(fingerprints, shingle_words))
+    return add_columns(df, text, f"{name} long", partial(fingerprints, shingle_words))
 
 
 def segment(value: Column, i: int) -> Column:
@@ -148,11 +148,12 @@ def keep_one(df: DataFrame, id: str = "doc_id", text: str = "text", shingle_word
     The row with the smallest ``id`` stays, one without an id only if no
     other is there. Rows with the same id are told apart by a hash of their text.
     """
-    marked = add_fingerprint(df, text, shingle_words).select("*", F.monotonically_increasing_id().alias("near_duplicate_row"))
-    rows = materialize(marked)
-    order = F.struct(col(id).isNull(), col(id), F.xxhash64(col(text)), F.col("near_duplicate_row"))
-    slim = rows.select("fingerprint", order.alias("order"), col(id).alias("id"))
+    number, bits = unused(df, "row_number"), unused(df, "bits")
+    rows = materialize(add_fingerprint(df, text, shingle_words, bits).withColumn(number, F.monotonically_increasing_id()))
+    order = F.struct(col(id).isNull(), col(id), F.xxhash64(col(text)), F.col(number).alias("row"))
+    slim = rows.select(F.col(bits).alias("fingerprint"), order.alias("order"), col(id).alias("id"))
     found = components(slim, "id", distance).select("fingerprint", "root")
     first = slim.groupBy("fingerprint").agg(F.min("order").alias("order")).join(found, "fingerprint").groupBy("root").agg(F.min("order").alias("order"))
-    stay = materialize(first.select(F.col("order.near_duplicate_row")))
-    return rows.join(stay, "near_duplicate_row", "left_semi").select(*map(col, df.columns))
+    # Rows that go are few in most corpora, so their numbers can often be broadcast; else the texts are shuffled once.
+    gone = materialize(slim.select("order.row").join(first.select("order.row"), "row", "left_anti").withColumnRenamed("row", number))
+    return rows.join(gone, number, "left_anti").select(*map(col, df.columns))

@@ -26,6 +26,14 @@ def others(df: DataFrame, *taken: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in lower]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_columns(
     df: DataFrame, source: str | list[str], outputs: str, work: Callable[..., list[pa.Array]], slice_bytes: int = SLICE_BYTES, arrow: bool = False
 ) -> DataFrame:
