@@ -34,6 +34,10 @@ from faregate.llm.texts import SLICE_BYTES, WordCache, col, once, slices
 from faregate.operators.joins import materialize
 
 
+#: Bytes of records that a task reads back.
+TASK_BYTES = 32 << 20
+
+
 def masked(data: bytes) -> int:
     """A CRC-32, rotated and shifted so that checksums of data that holds checksums stay telling."""
     crc = zlib.crc32(data)
@@ -59,11 +63,18 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri("file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri)
 
 
-def core_and_mark(word: str) -> tuple[str, str] | None:
-    """A Latin word in lower case and the punctuation behind it, which encode separately; None for other words."""
-    bare = word.rstrip(punctuation)
-    core = bare.lower()
-    return (core, word[len(bare) :]) if core.isalpha() and max(core) < "\u0250" else None
+def plain_words(text: str | None) -> list[str]:
+    """The words of a text; those of a Latin-1 text in lower case, so that fewer differ.
+
+    Elsewhere lower case waits for the tokenizer, which first composes letters and accents.
+    """
+    text = text or ""
+    try:
+        text.encode("latin-1")
+        text = text.lower()
+    except UnicodeEncodeError:
+        pass
+    return text.replace("\n", " ").split(" ")
 
 
 class WordEncoder:
@@ -86,11 +97,15 @@ class WordEncoder:
             raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * self.width).tolist()
             yield from (raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True))
 
-    def __call__(self, words: list[str]) -> Iterator[bytes]:
-        split = list(map(core_and_mark, words))
-        self.cores.learn({s[0] for s in split if s})
-        self.marks.learn({s[1] for s in split if s})
-        return (self.cores[s[0]] + self.marks[s[1]] if s else self.encode_one(w) for w, s in zip(words, split, strict=True))
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """A Latin word in lower case and the punctuation behind it encode separately; other words are encoded as they are."""
+        bare = [w if w.isalpha() else w.rstrip(punctuation) for w in words]
+        cores = [b.lower() if b.isalpha() and (b.isascii() or max(b) < "\u0250") else None for b in bare]
+        marks = [w[len(b) :] for w, b in zip(words, bare, strict=True)]
+        self.cores.learn(set(cores) - {None})
+        self.marks.learn(set(marks))
+        known, mark_ids = self.cores, self.marks
+        return [self.encode_one(w) if c is None else known[c] + mark_ids[m] if m else known[c] for w, c, m in zip(words, cores, marks, strict=True)]
 
 
 def write_files(shared, key: str, folder: str, end: bytes, kind: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +119,7 @@ def write_files(shared, key: str, folder: str, end: bytes, kind: str, batches: I
     with store.open_output_stream(path) as out:
         for batch in batches:
             for part in slices(batch, 1, SLICE_BYTES):
-                split = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
+                split = list(map(plain_words, part.column(1).to_pylist()))
                 known.learn(set().union(*split))
                 rows = []
                 for words in split:
@@ -168,6 +183,11 @@ def batch_parts(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBa
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
-def read_tokens(index: DataFrame, folder: str) -> DataFrame:
-    """The rows of an index, all or any selection in any order, with ``ids``: the ids as 4-byte little-endian numbers."""
-    return index.mapInArrow(partial(read_records, folder), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in index.schema.fields)}, ids binary")
+def read_tokens(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The rows of an index, all or any selection, with ``ids``: the ids as 4-byte little-endian numbers.
+
+    Tasks read about ``task_bytes`` of records each, in the order of the files.
+    """
+    total = index.agg(F.sum("size")).first()[0] or 0
+    spread = index.repartitionByRange(total // task_bytes + 1, "file", "offset").sortWithinPartitions("file", "offset")
+    return spread.mapInArrow(partial(read_records, folder), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in index.schema.fields)}, ids binary")
