@@ -106,11 +106,23 @@ def pair_donors(
     combinations that occur, however many rows there are. Both directions and
     the string ``MAX`` (a sort-based aggregate in Spark) work on those only.
     """
+    return donors_of_values(pair_values(df, pairs), pairs, null_group, both_ways)
+
+
+def pair_values(df: DataFrame, pairs: Sequence[Pair], keep: Sequence[str] = ()) -> DataFrame:
+    """The combinations of values that occur in each pair of columns: its number ``pair``, ``code`` and ``name``.
+
+    ``keep`` names columns by which they are listed apart.
+    """
     entries = [
         F.struct(F.lit(i).alias("pair"), F.col(code).alias("code"), F.col(name).alias("name"))
         for i, (code, name) in enumerate(pairs)
     ]
-    seen = df.select(F.inline(F.array(*entries))).distinct()
+    return df.select(*keep, F.inline(F.array(*entries))).distinct()
+
+
+def pair_fills(seen: DataFrame, pairs: Sequence[Pair], both_ways: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """What each combination of ``pair_values`` says about filling a column: ``target``, ``partner`` value, ``value``."""
 
     def fill(targets: list[str], partner: str, value: str) -> Column:
         target = F.element_at(F.array(*map(F.lit, targets)), F.col("pair") + 1)
@@ -119,7 +131,14 @@ def pair_donors(
     fills = [fill([name for _, name in pairs], "code", "name")]
     if both_ways:
         fills.append(fill([code for code, _ in pairs], "name", "code"))
-    donors = seen.select(F.inline(F.array(*fills))).where(F.col("value").isNotNull())
+    return seen.select(*keep, F.inline(F.array(*fills)))
+
+
+def donors_of_values(
+    seen: DataFrame, pairs: Sequence[Pair], null_group: bool = True, both_ways: bool = True
+) -> DataFrame:
+    """The donor table of ``pair_donors``, from the combinations of ``pair_values``."""
+    donors = pair_fills(seen, pairs, both_ways).where(F.col("value").isNotNull())
     if not null_group:
         donors = donors.where(F.col("partner").isNotNull())
     return donors.groupBy("target", "partner").agg(F.max("value").alias("donor"))

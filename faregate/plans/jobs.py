@@ -2,7 +2,8 @@
 
 A delivery folder holds the fare system's tables as Parquet:
 ``taps.parquet`` (typed raw tap records, the bronze input),
-``tap_lines.parquet`` (the landed CSV exports, one row per physical line)
+``tap_lines.parquet`` (the landed CSV exports, one row per physical line),
+``tap_deliveries.parquet`` (tap records by delivery, with trips sent again)
 and ``check_rules.parquet`` (the declared data-quality checks).
 
 Jobs that write tables put them under the session's warehouse folder
@@ -12,20 +13,24 @@ replaces them. Checkpoints go to the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.values import whole_amount
 from faregate.operators import cleaning
-from faregate.operators.joins import intermediate_copies, materialize
+from faregate.operators.joins import checkpoint_folder, intermediate_copies, materialize
 from faregate.operators.profiling import profile
-from faregate.plans import analytics, refresh, reports, transit
+from faregate.plans import analytics, incremental, refresh, reports, transit
 from faregate.sources import landed
 from faregate.sources.tables import load_bronze, table_location, write_table
+from faregate.sources.versions import PartedTables
 
 TAPS = "taps.parquet"
 TAP_LINES = "tap_lines.parquet"
 CHECK_RULES = "check_rules.parquet"
+TAP_DELIVERIES = "tap_deliveries.parquet"
 
 DATABASE = "faregate"
 BRONZE_TABLE = f"{DATABASE}.bronze_taps"
@@ -42,6 +47,10 @@ def read_tap_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{TAP_LINES}")
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{TAP_DELIVERIES}")
+
+
 def read_check_rules(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{CHECK_RULES}")
 
@@ -374,6 +383,17 @@ def daily_refresh_normalized(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Apply every delivery that the star schema under ``store`` doesn't have yet; return its trip fact.
+
+    Name a folder to go on where the last run stopped. By default the schema starts anew in the checkpoint folder.
+    """
+    feed = read_deliveries(spark, folder)
+    tables = PartedTables(spark, store or f"{checkpoint_folder(feed)}/star-schema-{uuid.uuid4().hex}")
+    incremental.apply_new_deliveries(tables, feed)
+    return incremental.fct_transaction(tables)
+
+
 def check_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.audit_report(
         read_taps(spark, folder), read_check_rules(spark, folder), refresh.Target("faregate_audit")

@@ -186,7 +186,13 @@ def stage_trips_with_raw(raw: DataFrame, options: StagingOptions = DEFAULT) -> D
     """
     kept = cardholder_rows(raw.select(RAW_COLUMNS))
     donors, small = repair_donors(kept, options)
-    survivors = deduplicate_taps(kept, options.dedup_key)
+    return stage_survivors(deduplicate_taps(kept, options.dedup_key), donors, options, small)
+
+
+def stage_survivors(
+    survivors: DataFrame, donors: DataFrame, options: StagingOptions = DEFAULT, small: bool = False
+) -> DataFrame:
+    """Raw rows as staging has them: repaired from a donor table, renamed, cast and filled up."""
     paired = [c for pair in REPAIR_PAIRS for c in pair]
     repaired = apply_donors(
         survivors, donors, REPAIR_PAIRS, options.null_group, small,
@@ -216,13 +222,17 @@ def staging_renames(raw: DataFrame) -> DataFrame:
     return rename_columns(raw, STAGING_NAMES)
 
 
+CARD_ATTRIBUTES = ["card_bank_name", "customer_birthdate"]
+STATION_ATTRIBUTES = ["station_name", "corridor_id", "corridor_name", "station_latitude", "station_longitude"]
+
+
 def dim_cards(stg: DataFrame) -> DataFrame:
     """One row per card with its greatest bank name and birth year.
 
     Staging is already hash-partitioned by card after the card-level
     deduplication, so this aggregate adds no shuffle there.
     """
-    return collapse_by_key(stg, "card_id", ["card_bank_name", "customer_birthdate"])
+    return collapse_by_key(stg, "card_id", CARD_ATTRIBUTES)
 
 
 STATION_ROLES = {
@@ -270,7 +280,11 @@ def dim_station_geo(stg: DataFrame) -> DataFrame:
 
 def dim_date(stg: DataFrame) -> DataFrame:
     """One row per calendar day with any staged tap-in or tap-out, in date order."""
-    days = observed_dates(stg, ["tap_in_timestamp", "tap_out_timestamp"])
+    return calendar(observed_dates(stg, ["tap_in_timestamp", "tap_out_timestamp"]))
+
+
+def calendar(days: DataFrame) -> DataFrame:
+    """The attributes of each ``date_key``, in date order."""
     d = F.col("date_key")
     return days.select(
         d,
