@@ -169,6 +169,19 @@ def failing_values(rule: Rule, models: Mapping[str, DataFrame]) -> DataFrame:
     return bad.select(F.col(col).cast("string").alias("offending_value"), F.col("n").alias("failing_rows"))
 
 
+def failing_rows(rule: Rule, models: Mapping[str, DataFrame], values: DataFrame) -> DataFrame:
+    """The whole rows of its model that fail a rule, given the ``offending_value`` of ``failing_values``.
+
+    unique: every row with a repeated value; relationship tests: every orphan.
+    The values are few as a rule, so the join can broadcast them.
+    """
+    rows = scoped(models[rule.model], rule.where_clause)
+    if rule.test == "not_null":
+        return check_not_null(rows, rule.column_name)
+    found = values.select(F.col("offending_value").alias("__offending_value"))
+    return rows.join(found, F.col(rule.column_name).cast("string") == F.col("__offending_value"), "left_semi")
+
+
 def failure_count(rule: Rule, failures: DataFrame) -> DataFrame:
     """One row: how many failures the rule reports.
 

@@ -22,7 +22,7 @@ from faregate.functions.values import whole_amount
 from faregate.operators import cleaning
 from faregate.operators.joins import checkpoint_folder, intermediate_copies, materialize
 from faregate.operators.profiling import profile
-from faregate.plans import analytics, incremental, refresh, reports, transit
+from faregate.plans import analytics, incremental, refresh, reports, staging_view, transit
 from faregate.sources import landed
 from faregate.sources.tables import load_bronze, table_location, write_table
 from faregate.sources.versions import PartedTables
@@ -36,6 +36,8 @@ DATABASE = "faregate"
 BRONZE_TABLE = f"{DATABASE}.bronze_taps"
 LANDED_BRONZE_TABLE = f"{DATABASE}.bronze_taps_landed"
 INFERRED_BRONZE_TABLE = f"{DATABASE}.bronze_taps_inferred"
+VIEWED_BRONZE_TABLE = f"{DATABASE}.bronze_taps_viewed"
+STAGING_VIEW = f"{DATABASE}.staging_view"
 QUARANTINE_TABLE = f"{DATABASE}.quarantine_lines"
 
 
@@ -394,7 +396,22 @@ def incremental_refresh(spark: SparkSession, folder: str, store: str | None = No
     return incremental.fct_transaction(tables)
 
 
+def audits(spark: SparkSession, folder: str, database: str) -> list:
+    return refresh.audit(read_taps(spark, folder), read_check_rules(spark, folder), refresh.Target(database))
+
+
 def check_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.audit_report(
-        read_taps(spark, folder), read_check_rules(spark, folder), refresh.Target("faregate_audit")
-    )
+    """Failing values of the audited checks and how many rows have them."""
+    return refresh.audit_report(audits(spark, folder, f"{DATABASE}_audit"), spark)
+
+
+def check_failing_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips that fail each audited check, to trace and mend them."""
+    return refresh.failing_trips(audits(spark, folder, f"{DATABASE}_failing_trips"), spark)
+
+
+def publish_staging_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the taps as bronze, publish staging as a view over them, and read it from another session."""
+    load_bronze(read_taps(spark, folder), VIEWED_BRONZE_TABLE, table_location(spark, VIEWED_BRONZE_TABLE))
+    staging_view.publish_staging(spark, VIEWED_BRONZE_TABLE, STAGING_VIEW)
+    return spark.newSession().table(STAGING_VIEW)

@@ -4,9 +4,9 @@ check gold, and report every check.
 Order matters and is fixed:
 
 1. Staging is built once and stored as a table, so no later query reaches back
-   to bronze. A (session) view shows it. Without a target it is a copy in the
+   to bronze. A view in the catalog shows it. Without a target it is a copy in the
    shared checkpoint folder.
-2. Staging checks run before any gold write. Failing values of checks with
+2. Staging checks run before any gold write. Failing rows of checks with
    ``store_failures`` replace their audit tables first; then, if any staging
    check has status ``error``, gold is left untouched and every gold check is
    reported as ``skipped``.
@@ -24,7 +24,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.operators.joins import intermediate_copies, materialize
@@ -32,6 +32,7 @@ from faregate.operators.quality import (
     REPORT_SCHEMA,
     Rule,
     count_failures,
+    failing_rows,
     failing_values,
     load_rules,
     report_row,
@@ -62,6 +63,7 @@ CARD_BUCKETED = ("dim_cards", "fct_transaction")
 
 STAGING = "staging"
 AUDIT_SCHEMA = "rule_id bigint, offending_value string, failing_rows bigint"
+FAILING_TRIPS_SCHEMA = "rule_id bigint, model string, column_name string, card_id bigint, transaction_id string, offending_value string"
 PARALLEL_WRITES = 4
 
 
@@ -95,12 +97,7 @@ def audit_failures(rules: Sequence[Rule], models: Mapping[str, DataFrame]) -> Da
         failing_values(rule, models).select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), "*")
         for rule in rules
     ]
-    if not parts:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_of(parts, spark, AUDIT_SCHEMA)
 
 
 def in_parallel(tasks: Sequence[Callable[[], object]]) -> list:
@@ -109,27 +106,40 @@ def in_parallel(tasks: Sequence[Callable[[], object]]) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
+def store_audits(
+    rules: Sequence[Rule], models: Mapping[str, DataFrame], target: Target, failures: DataFrame
+) -> dict[int, DataFrame]:
+    """Replace the audit table of each rule by the whole rows that fail it; returns the tables by rule id.
+
+    ``failures`` holds the failing values of all rules. A rule without any gets an empty table without another search.
+    """
+    failed = {r.rule_id for r in failures.select("rule_id").distinct().collect()}  # as many as rules at most
+
+    def write(rule: Rule) -> Callable[[], DataFrame]:
+        if rule.rule_id in failed:
+            rows = failing_rows(rule, models, failures.where(F.col("rule_id") == rule.rule_id))
+        else:
+            rows = models[rule.model].limit(0)
+        name = audit_table_name(rule)
+        return lambda: store_failures(rows, target.table(name), target.location(failures.sparkSession, name))
+
+    return dict(zip([r.rule_id for r in rules], in_parallel([write(r) for r in rules]), strict=True))
+
+
 def check_models(
     rules: Sequence[Rule], models: Mapping[str, DataFrame], target: Target | None
 ) -> dict[int, int]:
     """Store audit tables for stored rules, then count the failures of every rule.
 
     Failing values of all stored rules are computed in one job and
-    checkpointed; each audit table is written from that small copy, and
-    their counts are read from it too.
+    checkpointed; the failing rows are found by them, and their counts are
+    read from them too.
     """
     stored = [r for r in rules if r.store_failures]
     failures: dict[int, DataFrame] = {}
     if stored and target is not None:
         audit = materialize(audit_failures(stored, models))
-        spark = audit.sparkSession
-
-        def write(rule: Rule) -> Callable[[], DataFrame]:
-            name = audit_table_name(rule)
-            rows = audit.where(F.col("rule_id") == rule.rule_id).drop("rule_id")
-            return lambda: store_failures(rows, target.table(name), target.location(spark, name))
-
-        in_parallel([write(r) for r in stored])
+        store_audits(stored, models, target, audit)
         failures = {r.rule_id: audit.where(F.col("rule_id") == r.rule_id).drop("rule_id") for r in stored}
     return count_failures(rules, models, failures)
 
@@ -160,7 +170,7 @@ def refresh(
         else:
             # Staging is computed once; the view and the models read the stored table.
             staging = publish_table(staging, target.table(STAGING), target.location(spark, STAGING))
-            publish_view(staging, f"{target.database}_staging")
+            publish_view(spark, f"{target.database}_staging", f"SELECT * FROM {target.table(STAGING)}")
         counts = _refresh_counts(staging, selected, builders, target)
     rows = [report_row(r, counts[r.rule_id]) for r in selected]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -199,45 +209,50 @@ def _refresh_counts(
     return counts
 
 
-def audit_report(
+def audit(
     bronze: DataFrame,
     rules: DataFrame,
-    target: Target | None = None,
+    target: Target,
     options: transit.StagingOptions = transit.DEFAULT,
     suite: str = "star",
-) -> DataFrame:
-    """Failing values of every stored check of the suite, gate or no gate.
+) -> list[tuple[Rule, DataFrame]]:
+    """Replace the audit table of every stored check of the suite, gate or no gate; returns rules and tables.
 
-    One row per (rule, offending value) with ``failing_rows``; passing checks
-    give no rows. Gold models are built lazily from the checkpointed staging.
-    With a ``target`` each stored check's audit table is replaced and the
-    result is read back from those tables; without one it is returned lazily.
+    Gold models are built lazily from staging; no gold table is written.
     """
     builders = NORMALIZED_MODELS if suite == "normalized" else STAR_MODELS
     stored = [r for r in load_rules(rules, suite) if r.store_failures]
-    spark = bronze.sparkSession
-    if target is None:
-        staging = materialize(transit.stage_trips(bronze, options))
-        models = {STAGING: staging, **{name: build(staging) for name, build in builders.items()}}
-        return audit_failures(stored, models)
-    with intermediate_copies(spark):
+    with intermediate_copies(bronze.sparkSession):
         staging = materialize(transit.stage_trips(bronze, options))
         models = {STAGING: staging, **{name: build(staging) for name, build in builders.items()}}
-        audit = materialize(audit_failures(stored, models))
+        tables = store_audits(stored, models, target, materialize(audit_failures(stored, models)))
+    return [(r, tables[r.rule_id]) for r in stored]
 
-        def write(rule: Rule) -> Callable[[], DataFrame]:
-            name = audit_table_name(rule)
-            rows = audit.where(F.col("rule_id") == rule.rule_id).drop("rule_id")
-            return lambda: store_failures(rows, target.table(name), target.location(spark, name))
 
-        tables = in_parallel([write(r) for r in stored])
-    parts = [
-        table.select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), "offending_value", "failing_rows")
-        for rule, table in zip(stored, tables)
-    ]
-    if not parts:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    out = parts[0]
+def union_of(parts: Sequence[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
+    out = parts[0] if parts else spark.createDataFrame([], schema)
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def failing_trips(audits: Sequence[tuple[Rule, DataFrame]], spark: SparkSession) -> DataFrame:
+    """Every stored failing row with its check and the trip it belongs to; dimension rows belong to none."""
+    def listed(rule: Rule, rows: DataFrame) -> DataFrame:
+        own = lambda name, kind: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+        return rows.select(
+            F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(rule.model).alias("model"), F.lit(rule.column_name).alias("column_name"),
+            own("card_id", "bigint"), own("transaction_id", "string"), F.col(rule.column_name).cast("string").alias("offending_value"),
+        )
+
+    return union_of([listed(*a) for a in audits], spark, FAILING_TRIPS_SCHEMA)
+
+
+def audit_report(audits: Sequence[tuple[Rule, DataFrame]], spark: SparkSession) -> DataFrame:
+    """The stored failing rows counted by check and offending value; passing checks give no rows."""
+    value = lambda rule: F.col(rule.column_name).cast("string").alias("offending_value")
+    counted = [
+        rows.groupBy(value(rule)).agg(F.count(F.lit(1)).alias("failing_rows")).select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), "*")
+        for rule, rows in audits
+    ]
+    return union_of(counted, spark, AUDIT_SCHEMA)

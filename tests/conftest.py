@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("taps", "tap_lines", "check_rules")
+TABLES = ("taps", "tap_lines", "tap_deliveries", "check_rules")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from faregate.operators.quality import orphans
-from faregate.plans import jobs, refresh
+from faregate.plans import jobs, refresh, staging_view, transit
+from faregate.sources.tables import load_bronze
 
 from conftest import rows_of
 
@@ -37,7 +38,8 @@ def test_rerun_gives_identical_tables_and_a_closed_gate_leaves_gold_alone(spark,
     assert snapshot(spark, "refresh_test") == before
     audit = spark.table("refresh_test.audit_01_staging_unique_transaction_id").collect()
     cards = taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count()
-    assert [(r.offending_value, r.failing_rows) for r in audit] == [("SAME", cards)]
+    assert len(audit) == cards and {r.transaction_id for r in audit} == {"SAME"}
+    assert set(transit.STAGING_COLUMNS) == set(audit[0].asDict())  # whole trips
     assert spark.table("refresh_test_staging").count() == taps.where("payCardID IS NOT NULL").select("payCardID").distinct().count()
 
 
@@ -53,3 +55,26 @@ def test_card_tables_join_without_a_shuffle(spark, data_dir, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_staging_view_follows_bronze_in_other_sessions(spark, data_dir, scratch):
+    bronze = "refresh_view.bronze"
+    for folder in ("sf0.001", "odd"):
+        taps = jobs.read_taps(spark, f"{data_dir}/{folder}")
+        load_bronze(taps, bronze, f"{scratch}/bronze")
+        if folder == "sf0.001":
+            staging_view.publish_staging(spark, bronze, "refresh_view.staging")
+            staging_view.publish_staging(spark, bronze, "refresh_view.staging")
+        seen = spark.newSession().table("refresh_view.staging")
+        assert rows_of(seen.collect()) == rows_of(transit.stage_trips(taps).collect())
+
+
+def test_failing_trips_are_those_of_the_audit(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    trips = jobs.check_failing_trips(spark, folder)
+    counted = trips.groupBy("rule_id", "offending_value").count()
+    assert rows_of(counted.collect()) == rows_of(jobs.check_failure_audit(spark, folder).collect())
+    staged = transit.stage_trips(jobs.read_taps(spark, folder))
+    missing = {r.card_id for r in staged.where("transaction_id IS NULL").collect()}
+    found = {r.card_id for r in trips.where("offending_value IS NULL AND column_name = 'transaction_id' AND model = 'staging'").collect()}
+    assert missing and found == missing

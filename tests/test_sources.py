@@ -44,9 +44,9 @@ def test_bronze_overwrite_replaces_and_reruns_identically(spark, scratch):
 
 
 def test_publish_view(spark):
-    df = spark.createDataFrame([(1,)], "k int")
-    publish_view(df, "sources_test_view")
-    assert spark.sql("SELECT k FROM sources_test_view").first().k == 1
+    publish_view(spark, "sources_test.numbers", "SELECT 1 AS k")
+    publish_view(spark, "sources_test.numbers", "SELECT 2 AS k")
+    assert spark.newSession().sql("SELECT k FROM sources_test.numbers").first().k == 2
 
 
 def test_intermediate_copies_are_removed_on_exit(spark):
