@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregate.functions.calendar import calendar_day
+from faregate.functions.values import whole_amount
 from faregate.operators.dimensions import join_dimension, join_roles, stack_roles, top_k
 
 
@@ -189,3 +191,21 @@ def card_bank_share(fct: DataFrame, dim_cards: DataFrame) -> DataFrame:
         "date_key", "card_bank_name", "trips", "revenue",
         (F.col("trips") / F.sum("trips").over(day)).alias("trip_share"),
     )
+
+
+def revenue_restatements(deliveries: DataFrame) -> DataFrame:
+    """Which delivery changed which day's income: by new trips, and by versions that replace earlier ones.
+
+    A version that replaces another takes it out of its day and enters its own;
+    both changes belong to its delivery. Versions without a card or tap-in time count nowhere.
+    """
+    trip = Window.partitionBy("transID").orderBy("arrival_no")
+    counts = F.when(F.col("payCardID").isNotNull(), calendar_day("tapInTime"))
+    versions = deliveries.where("transID IS NOT NULL").select("transID", "arrival_no", "delivery_id", counts.alias("day"), whole_amount("payAmount").cast("bigint").alias("fare"))
+    before = versions.withColumns({"first": F.row_number().over(trip) == 1, "old_day": F.lag("day").over(trip), "old_fare": F.lag("fare").over(trip)})
+    entry = lambda day, trips, fare: F.struct(F.col(day).alias("date_key"), F.lit(trips).alias("trips"), fare.alias("fare"))
+    moves = before.select("delivery_id", "first", F.inline(F.array(entry("day", 1, F.col("fare")), entry("old_day", -1, -F.col("old_fare"))))).where("date_key IS NOT NULL")
+    total = lambda value, first: F.coalesce(F.sum(F.when(F.col("first") == first, F.col(value))), F.lit(0)).cast("bigint")
+    changes = {"new_trips": total("trips", True), "new_revenue": total("fare", True), "trips_change": total("trips", False), "revenue_change": total("fare", False)}
+    found = moves.groupBy("delivery_id", "date_key").agg(*(c.alias(name) for name, c in changes.items()))
+    return found.where(" OR ".join(f"{name} <> 0" for name in changes))

@@ -22,7 +22,7 @@ from faregate.functions.values import whole_amount
 from faregate.operators import cleaning
 from faregate.operators.joins import checkpoint_folder, intermediate_copies, materialize
 from faregate.operators.profiling import profile
-from faregate.plans import analytics, incremental, refresh, reports, staging_view, transit
+from faregate.plans import analytics, incremental, journeys, refresh, release, reports, staging_view, transit
 from faregate.sources import landed
 from faregate.sources.tables import load_bronze, table_location, write_table
 from faregate.sources.versions import PartedTables
@@ -248,6 +248,22 @@ def trips_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def corridor_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.corridor_peak_load(staging(spark, folder, transit.CORRECTED))
+
+
+def infer_missing_tap_outs(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.infer_missing_tap_outs(staging(spark, folder, transit.CORRECTED))
+
+
+def linked_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.linked_journeys(staging(spark, folder, transit.CORRECTED))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_restatements(read_deliveries(spark, folder))
+
+
 # Checks and reports.
 
 
@@ -396,6 +412,16 @@ def incremental_refresh(spark: SparkSession, folder: str, store: str | None = No
     return incremental.fct_transaction(tables)
 
 
+def release_star_schema(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Release the star schema by the default rules, then by the corrected ones; return what changes in each table.
+
+    ``store`` is the folder of the released tables, by default a new one in the checkpoint folder.
+    """
+    taps = read_taps(spark, folder)
+    tables = PartedTables(spark, store or f"{checkpoint_folder(taps)}/releases-{uuid.uuid4().hex}")
+    return release.compare_releases(release.release(tables, taps), release.release(tables, taps, transit.CORRECTED))
+
+
 def audits(spark: SparkSession, folder: str, database: str) -> list:
     return refresh.audit(read_taps(spark, folder), read_check_rules(spark, folder), refresh.Target(database))
 

@@ -569,8 +569,76 @@ FROM (
 )"""
 )
 
+CORRIDOR_PEAK_LOAD_SQL = f"""WITH rides AS (
+  SELECT *, CAST(tap_in_timestamp AS DATE) AS date_key FROM ({STAGE_TRIPS_CORRECTED_SQL}) WHERE tap_in_timestamp < tap_out_timestamp
+),
+moments AS (
+  SELECT a.corridor_id, a.direction, a.date_key, a.tap_in_timestamp AS moment, COUNT(DISTINCT b.transaction_id) + COUNT(DISTINCT CASE WHEN b.transaction_id IS NULL THEN 1 END) AS riders
+  FROM rides a JOIN rides b
+    ON a.corridor_id = b.corridor_id AND a.direction IS NOT DISTINCT FROM b.direction AND a.date_key = b.date_key
+    AND b.tap_in_timestamp <= a.tap_in_timestamp AND a.tap_in_timestamp < b.tap_out_timestamp
+  GROUP BY 1, 2, 3, 4
+),
+peaks AS (
+  SELECT corridor_id, direction, date_key, MAX(riders) AS peak_riders, arg_max(moment, (riders, -epoch_us(moment))) AS peak_start
+  FROM moments GROUP BY 1, 2, 3
+)
+SELECT p.corridor_id, p.direction, p.date_key, COUNT(*) AS trips, p.peak_riders, p.peak_start
+FROM peaks p JOIN rides r ON p.corridor_id = r.corridor_id AND p.direction IS NOT DISTINCT FROM r.direction AND p.date_key = r.date_key
+GROUP BY ALL"""
+
+INFER_MISSING_TAP_OUTS_SQL = f"""WITH trips AS (
+  SELECT *, CAST(tap_in_timestamp AS DATE) AS day,
+    row_number() OVER (PARTITION BY card_id, CAST(tap_in_timestamp AS DATE) ORDER BY tap_in_timestamp, transaction_id NULLS LAST) AS place
+  FROM ({STAGE_TRIPS_CORRECTED_SQL}) WHERE tap_in_timestamp IS NOT NULL
+),
+stops AS (
+  SELECT t.*, coalesce(n.tap_in_id, f.tap_in_id) AS stop, n.tap_in_id IS NULL AS is_last
+  FROM trips t
+  LEFT JOIN trips n ON t.card_id = n.card_id AND t.day = n.day AND n.place = t.place + 1
+  JOIN trips f ON t.card_id = f.card_id AND t.day = f.day AND f.place = 1
+  WHERE t.tap_out_id = '-1'
+)
+SELECT transaction_id, card_id, tap_in_id, tap_in_timestamp, CASE WHEN stop NOT IN ('-1', tap_in_id) THEN stop END AS inferred_tap_out_id,
+  CASE WHEN stop IN ('-1', tap_in_id) THEN 'none' WHEN is_last THEN 'return' ELSE 'next_trip' END AS basis
+FROM stops"""
+
+LINKED_JOURNEYS_SQL = f"""WITH RECURSIVE trips AS (
+  SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY tap_in_timestamp, transaction_id NULLS LAST) AS place
+  FROM ({STAGE_TRIPS_CORRECTED_SQL}) WHERE tap_in_timestamp IS NOT NULL
+),
+linked AS (
+  SELECT *, place AS first_place FROM trips WHERE place = 1
+  UNION ALL
+  SELECT t.*, CASE WHEN t.tap_in_timestamp >= l.tap_out_timestamp AND t.tap_in_timestamp <= l.tap_out_timestamp + INTERVAL 60 MINUTE THEN l.first_place ELSE t.place END
+  FROM linked l JOIN trips t ON t.card_id = l.card_id AND t.place = l.place + 1
+)
+SELECT arg_min(struct_pack(x := transaction_id), place).x AS first_transaction_id, card_id, min(tap_in_timestamp) AS started_at,
+  arg_min(tap_in_id, place) AS origin_id, arg_max(tap_out_id, place) AS destination_id, count(*) AS trips, CAST(sum(payment_amount) AS BIGINT) AS revenue
+FROM linked GROUP BY card_id, first_place"""
+
+REVENUE_RESTATEMENTS_SQL = """WITH versions AS (
+  SELECT transID, delivery_id, row_number() OVER (PARTITION BY transID ORDER BY arrival_no) AS version,
+    CASE WHEN payCardID IS NOT NULL THEN CAST(tapInTime AS DATE) END AS day, CAST(coalesce(trunc(payAmount), 0) AS BIGINT) AS fare
+  FROM tap_deliveries WHERE transID IS NOT NULL
+),
+changes AS (
+  SELECT delivery_id, day AS date_key, version = 1 AS is_new, 1 AS trips, fare FROM versions
+  UNION ALL
+  SELECT b.delivery_id, a.day, false, -1, -a.fare FROM versions a JOIN versions b ON a.transID = b.transID AND b.version = a.version + 1
+)
+SELECT delivery_id, date_key,
+  CAST(coalesce(sum(trips) FILTER (is_new), 0) AS BIGINT) AS new_trips, CAST(coalesce(sum(fare) FILTER (is_new), 0) AS BIGINT) AS new_revenue,
+  CAST(coalesce(sum(trips) FILTER (NOT is_new), 0) AS BIGINT) AS trips_change, CAST(coalesce(sum(fare) FILTER (NOT is_new), 0) AS BIGINT) AS revenue_change
+FROM changes WHERE date_key IS NOT NULL GROUP BY ALL
+HAVING new_trips <> 0 OR new_revenue <> 0 OR trips_change <> 0 OR revenue_change <> 0"""
+
 # Query name -> oracle SQL.
 ORACLE_SQL = {
+    "corridor_peak_load": CORRIDOR_PEAK_LOAD_SQL,
+    "infer_missing_tap_outs": INFER_MISSING_TAP_OUTS_SQL,
+    "linked_journeys": LINKED_JOURNEYS_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
     "stage_trips": STAGE_TRIPS_SQL,
     "stage_trips_corrected": STAGE_TRIPS_CORRECTED_SQL,
     "rename_columns": RENAME_COLUMNS_SQL,
