@@ -12,6 +12,10 @@ which the texts are joined with.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +23,25 @@ from faregate.llm.texts import col, others, unused
 from faregate.operators.joins import materialize
 
 
-WHITE_SPACE = " \t\n\r\x0b\x0c"
+OTHER_SPACE = "\t\r\x0b\x0c"
+
 
+def by_key(text: Column, work: Callable[[Column, Callable[[Column], Column]], Column]) -> Column:
+    """``work`` on the lines of a text, given how to take a line's key.
+
+    The key is a hash of the line without the white space around it, NULL if nothing is
+    left. Most texts have only blanks for white space, which are much faster to trim.
+    """
+    def key(bare: Column) -> Column:
+        return F.when(bare != "", F.xxhash64(bare))
 
-def line_key(line: Column) -> Column:
-    """A hash of a line without the white space around it; NULL if nothing is left."""
-    bare = F.btrim(line, F.lit(WHITE_SPACE))
-    return F.when(bare != "", F.xxhash64(bare))
+    lines, spaced = F.split(text, "\n"), reduce(or_, (F.contains(text, F.lit(c)) for c in OTHER_SPACE))
+    return F.when(spaced, work(lines, lambda line: key(F.btrim(line, F.lit(" " + OTHER_SPACE))))).otherwise(work(lines, lambda line: key(F.trim(line))))
 
 
 def site_boilerplate(df: DataFrame, text: str, site: str, max_ratio: float, min_pages: int) -> DataFrame:
     """For each ``boilerplate_site`` with any, the keys of its boilerplate lines."""
-    keys = F.transform(F.split(col(text), "\n"), line_key)
+    keys = by_key(col(text), F.transform)
     each_once = F.array_distinct(F.concat(F.coalesce(keys, F.array()), F.array(F.lit(None).cast("long"))))  # NULL counts the page itself
     pages = df.select(col(site).alias("site"), F.explode(each_once).alias("line"))
     counts = materialize(pages.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
@@ -55,7 +66,7 @@ def drop_boilerplate(df: DataFrame, text: str = "text", site: str = "source", ma
     found = found.select(F.col("boilerplate_site").alias(known), F.col("boilerplate").alias(common))
     pages = df.select(*map(col, kept)).join(found, col(site).eqNullSafe(F.col(known)), "left")
     lines = F.split(col(text), "\n")
-    stays = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(common, line_key(line)), F.lit(False)))
+    stays = by_key(col(text), lambda lines, key: F.filter(lines, lambda line: ~F.coalesce(F.array_contains(common, key(line)), F.lit(False))))
     pages = pages.withColumn(common, F.when(F.col(common).isNotNull(), F.struct(F.array_join(stays, "\n").alias("text"), (F.size(lines) - F.size(stays)).alias("removed"))))
     cleaned = F.when(F.col(common).isNull(), col(text)).otherwise(F.col(common)["text"]).alias(text)
     return pages.select(*[cleaned if c == text else col(c) for c in kept], F.coalesce(F.col(common)["removed"], F.lit(0)).alias("lines_removed"))
