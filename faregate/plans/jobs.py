@@ -22,7 +22,7 @@ from faregate.functions.values import whole_amount
 from faregate.operators import cleaning
 from faregate.operators.joins import checkpoint_folder, intermediate_copies, materialize
 from faregate.operators.profiling import profile
-from faregate.plans import analytics, incremental, journeys, refresh, release, reports, staging_view, transit
+from faregate.plans import analytics, history, incremental, journeys, refresh, release, reports, staging_view, transit
 from faregate.sources import landed
 from faregate.sources.tables import load_bronze, table_location, write_table
 from faregate.sources.versions import PartedTables
@@ -260,6 +260,21 @@ def linked_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.linked_journeys(staging(spark, folder, transit.CORRECTED))
 
 
+def bridge_corridor_station(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.bridge_corridor_station(staging(spark, folder, transit.CORRECTED))
+
+
+def snapshot_trips(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store every delivery that the history under ``store`` doesn't have yet; return all versions of all trips.
+
+    By default the history starts anew in the checkpoint folder.
+    """
+    feed = read_deliveries(spark, folder)
+    tables = PartedTables(spark, store or f"{checkpoint_folder(feed)}/trip-history-{uuid.uuid4().hex}")
+    history.store_new_deliveries(tables, feed)
+    return history.trip_versions(tables)
+
+
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.revenue_restatements(read_deliveries(spark, folder))
 

@@ -68,3 +68,19 @@ def linked_journeys(stg: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) ->
         F.col("first.transaction_id").alias("first_transaction_id"), "card_id", F.col("first.tap_in_timestamp").alias("started_at"),
         F.col("first.tap_in_id").alias("origin_id"), F.col("last.tap_out_id").alias("destination_id"), "trips", "revenue",
     )
+
+
+def bridge_corridor_station(stg: DataFrame) -> DataFrame:
+    """Which stops each route serves in each direction, their place along it, and how many board and get off.
+
+    A trip finds its route and stop here in both roles, so joining on route, direction and stop
+    never multiplies trips. The place is the sequence number that trips give most often.
+    """
+    sighting = lambda role, boards: F.struct(F.col(f"{role}_id").alias("station_id"), F.col(f"{role}_sequence").alias("place"), F.lit(boards).alias("boards"))
+    stops = ["corridor_id", "direction", "station_id"]
+    seen = stg.select("corridor_id", "direction", F.inline(F.array(sighting("tap_in", True), sighting("tap_out", False))))
+    places = seen.groupBy(*stops, "place").agg(F.count(F.lit(1)).alias("n"), F.count_if("boards").alias("boardings"))
+    usual = F.max(F.when(F.col("place").isNotNull(), F.struct("n", (-F.col("place")).alias("earlier"))))
+    found = places.groupBy(*stops).agg(usual.alias("usual"), F.sum("boardings").alias("boardings"), (F.sum("n") - F.sum("boardings")).alias("alightings"))
+    position = F.when(F.col("station_id") != UNKNOWN_KEY, -F.col("usual.earlier"))
+    return found.select(*stops, position.alias("position"), "boardings", "alightings")

@@ -617,6 +617,31 @@ SELECT arg_min(struct_pack(x := transaction_id), place).x AS first_transaction_i
   arg_min(tap_in_id, place) AS origin_id, arg_max(tap_out_id, place) AS destination_id, count(*) AS trips, CAST(sum(payment_amount) AS BIGINT) AS revenue
 FROM linked GROUP BY card_id, first_place"""
 
+BRIDGE_CORRIDOR_STATION_SQL = f"""WITH staged AS ({STAGE_TRIPS_CORRECTED_SQL}),
+seen AS (
+  SELECT corridor_id, direction, tap_in_id AS station_id, tap_in_sequence AS place, 1 AS boards FROM staged
+  UNION ALL
+  SELECT corridor_id, direction, tap_out_id, tap_out_sequence, 0 FROM staged
+),
+places AS (
+  SELECT corridor_id, direction, station_id, place,
+    row_number() OVER (PARTITION BY corridor_id, direction, station_id ORDER BY n DESC, place) AS choice
+  FROM (SELECT corridor_id, direction, station_id, place, count(*) AS n FROM seen WHERE place IS NOT NULL AND station_id <> '-1' GROUP BY ALL)
+)
+SELECT s.corridor_id, s.direction, s.station_id, any_value(p.place) AS position,
+  CAST(sum(boards) AS BIGINT) AS boardings, CAST(sum(1 - boards) AS BIGINT) AS alightings
+FROM seen s LEFT JOIN places p
+  ON s.corridor_id = p.corridor_id AND s.direction IS NOT DISTINCT FROM p.direction AND s.station_id = p.station_id AND choice = 1
+GROUP BY ALL"""
+
+SNAPSHOT_TRIPS_SQL = f"""WITH states AS (
+  SELECT *, row({", ".join(RAW)}) IS DISTINCT FROM lag(row({", ".join(RAW)})) OVER trip AS changed
+  FROM tap_deliveries WHERE transID IS NOT NULL WINDOW trip AS (PARTITION BY transID ORDER BY arrival_no)
+)
+SELECT transID, row_number() OVER trip AS version_no, delivered_at AS valid_from, lead(delivered_at) OVER trip AS valid_to,
+  {", ".join(RAW[1:])}
+FROM states WHERE changed WINDOW trip AS (PARTITION BY transID ORDER BY arrival_no)"""
+
 REVENUE_RESTATEMENTS_SQL = """WITH versions AS (
   SELECT transID, delivery_id, row_number() OVER (PARTITION BY transID ORDER BY arrival_no) AS version,
     CASE WHEN payCardID IS NOT NULL THEN CAST(tapInTime AS DATE) END AS day, CAST(coalesce(trunc(payAmount), 0) AS BIGINT) AS fare
@@ -635,6 +660,8 @@ HAVING new_trips <> 0 OR new_revenue <> 0 OR trips_change <> 0 OR revenue_change
 
 # Query name -> oracle SQL.
 ORACLE_SQL = {
+    "bridge_corridor_station": BRIDGE_CORRIDOR_STATION_SQL,
+    "snapshot_trips": SNAPSHOT_TRIPS_SQL,
     "corridor_peak_load": CORRIDOR_PEAK_LOAD_SQL,
     "infer_missing_tap_outs": INFER_MISSING_TAP_OUTS_SQL,
     "linked_journeys": LINKED_JOURNEYS_SQL,
