@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faregate.functions.calendar import calendar_day
 from faregate.functions.values import whole_amount
 from faregate.operators.dimensions import stack_roles
+from faregate.operators.joins import materialize
 from faregate.operators.quality import check_accepted_values, check_unique, orphans
 from faregate.plans.transit import (
     RAW_COLUMNS,
@@ -42,10 +43,12 @@ def check_unique_raw_transid(raw: DataFrame) -> DataFrame:
     """Raw transaction codes on more than one row: ``n`` rows, ``distinct_rows`` different rows.
 
     ``distinct_rows = 1`` means the code only comes back as exact re-sent copies.
+    Repeated codes are found first, so that whole rows of other codes never move.
     """
     whole_row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    repeated = materialize(check_unique(raw.select("transID"), "transID").select("transID"))
     return (
-        raw.where(F.col("transID").isNotNull())
+        raw.join(repeated, "transID", "left_semi")
         .groupBy("transID")
         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(whole_row).alias("distinct_rows"))
         .where(F.col("n") > 1)

@@ -10,8 +10,9 @@ recorded in the checkpoint when the query first starts; restarts reuse it.
 
 Progress lives in the checkpoint folder: after a restart the query resumes
 from its last committed batch with its state, so nothing is counted twice.
-Each batch publishes the complete (small: one row per day) result, replacing
-the previous one, so re-running a batch after a failure is harmless.
+Each batch publishes the complete (small: one row per day) result in a folder
+of its own, so re-running a batch after a failure is harmless and a write that
+is cut off leaves the previous result.
 """
 
 from __future__ import annotations
@@ -62,7 +63,10 @@ def daily_revenue_updates(taps: DataFrame) -> DataFrame:
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    return read_if_written(spark, output, RESULT_SCHEMA)
+    """The result of the last batch that was published whole."""
+    published = read_if_written(spark, output, f"{RESULT_SCHEMA}, batch_id int")
+    last = published.agg(F.max("batch_id")).first()[0]
+    return published.where(F.col("batch_id") == (-1 if last is None else last)).drop("batch_id")
 
 
 def run_daily_revenue(
@@ -87,7 +91,7 @@ def run_daily_revenue(
     updates = daily_revenue_updates(reader.parquet(source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")  # a row for each day
 
     writer = (
         updates.writeStream.outputMode("complete")
