@@ -40,7 +40,8 @@ SKETCH_BITS = 14
 APPROX_ACCURACY = 1_000
 
 
-def _slot(dt: T.DataType) -> str:
+def column_slot(dt: T.DataType) -> str:
+    """The kind of a type: l whole number, d fraction, t timestamp, day date, s anything else."""
     if isinstance(dt, INTEGRAL):
         return "l"
     if isinstance(dt, FRACTIONAL):
@@ -56,7 +57,7 @@ def _long_format(df: DataFrame) -> DataFrame:
     """One row per (input row, non-null column value): the value in a slot for its type."""
     entries = []
     for f in df.schema.fields:
-        slot = _slot(f.dataType)
+        slot = column_slot(f.dataType)
         c = F.col(f"`{f.name}`")
         values = {
             "s": (c.cast("string") if slot == "s" else F.lit(None).cast("string")),
@@ -93,7 +94,7 @@ def exact_medians(df: DataFrame) -> DataFrame:
     two values at the middle ranks make the median (the mean of the two
     middle values for an even count).
     """
-    numeric = [f for f in df.schema.fields if _slot(f.dataType) in ("l", "d")]
+    numeric = [f for f in df.schema.fields if column_slot(f.dataType) in ("l", "d")]
     if not numeric:
         return df.sparkSession.createDataFrame([], "column_name string, median double")
     entries = [
@@ -143,7 +144,7 @@ def plain_number(text: Column) -> Column:
 
 def _as_text(c: Column, dt: T.DataType) -> Column:
     """A column's min or max written as text in its own type, a double's with an exponent."""
-    slot = _slot(dt)
+    slot = column_slot(dt)
     if slot == "d":
         return c.cast("double").cast("string")
     if slot == "t":
@@ -151,6 +152,13 @@ def _as_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+def value_as_text(value: Column) -> Column:
+    """A value that is held in the field for its kind, written as in a profile."""
+    return F.coalesce(
+        value["l"].cast("string"), plain_number(value["d"].cast("string")), F.date_format(value["t"], "yyyy-MM-dd HH:mm:ss"), value["day"].cast("string"), value["s"]
+    )
+
+
 def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column: ``PROFILE_COLUMNS``.
 
@@ -167,7 +175,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
         if approx:
             hashed = F.when(c.isNotNull(), F.xxhash64(c))
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_BITS))).alias(f"distinct{i}"))
-        if _slot(f.dataType) in ("l", "d"):
+        if column_slot(f.dataType) in ("l", "d"):
             x = c.cast("double")
             aggs += [
                 F.avg(x).alias(f"avg{i}"),
@@ -179,7 +187,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     wide = df.agg(*aggs)
 
     def numeric(name: str, i: int, f: T.StructField) -> Column:
-        if _slot(f.dataType) in ("l", "d"):
+        if column_slot(f.dataType) in ("l", "d"):
             return F.col(f"{name}{i}").cast("double")
         return F.lit(None).cast("double")
 
@@ -188,7 +196,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
             F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(_slot(f.dataType) == "d").alias("fractional"),
+            F.lit(column_slot(f.dataType) == "d").alias("fractional"),
             F.col("__rows").cast("bigint").alias("row_count"),
             F.col(f"n{i}").cast("bigint").alias("non_null"),
             _as_text(F.col(f"lo{i}"), f.dataType).alias("min"),

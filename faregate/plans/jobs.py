@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.values import whole_amount
-from faregate.operators import cleaning
+from faregate.operators import cleaning, running_profile
 from faregate.operators.joins import checkpoint_folder, intermediate_copies, materialize
 from faregate.operators.profiling import profile
 from faregate.plans import analytics, history, incremental, journeys, refresh, release, reports, staging_view, transit
@@ -353,6 +353,21 @@ def profile_bronze_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile(read_taps(spark, folder), approx=True)
 
 
+def profile_by_delivery(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Summarize the deliveries that ``store`` has no summary of yet; return the profile after each delivery.
+
+    By default the summaries start anew in the checkpoint folder.
+    """
+    feed = read_deliveries(spark, folder)
+    tables = PartedTables(spark, store or f"{checkpoint_folder(feed)}/delivery-profiles-{uuid.uuid4().hex}")
+    new = sorted(set(incremental.column_of(feed.select("delivery_id"))) - {*tables.applied})
+    if new:
+        summaries = running_profile.summarize(feed.where(F.col("delivery_id").isin(new)), transit.RAW_COLUMNS)
+        parts = tables.write("profiles", summaries.withColumn("part", F.col("delivery").cast("string")))
+        tables.switch({"profiles": parts}, {}, new)
+    return running_profile.running_profile(tables.read("profiles", running_profile.SUMMARY_SCHEMA))
+
+
 # Loads and the daily refresh.
 
 
