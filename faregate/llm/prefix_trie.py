@@ -162,7 +162,7 @@ class Block:
             "n_convs": right - left + 1, "n_children": children, "n_leaves": leaves[right + 1] - leaves[left], "saved_tokens": saved,
             "ends_sha256": [None if o else NOTHING if e is None else hash_ids(e) for e, o in zip(ends, is_open.tolist(), strict=True)],
             "key": keys, "parent_key": parent_keys, "ends": [e if o else None for e, o in zip(ends, is_open.tolist(), strict=True)],
-        }
+        }
         sizes = np.diff(self.before[self.first[-1] :])
         edge = {"block": number, "first": self.paths[0].as_py(), "last": self.paths[n - 1].as_py(), "sizes": sizes}
         return pa.concat_tables([part_table(columns), part_table({name: [value] for name, value in edge.items()})])
@@ -214,7 +214,7 @@ def seams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hash_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes the ids of each key, which come in order, without holding them."""
+    """Hashes the ids of each key, which come in order, without holding them. One hash can't be split over tasks."""
     def pieces() -> Iterator[tuple[bytes, str]]:
         for batch in batches:
             ids = batch.column("id").to_pylist()
@@ -239,7 +239,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
     whole = some.unionByName(added, allowMissingColumns=True).groupBy("key").agg(
         F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.max("parent_key").alias("parent_key"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")],
-    )
+    )
     ends = some.select("key", F.explode("ends").alias("id")).repartition("key").sortWithinPartitions("key", "id")
     whole = materialize(whole.join(ends.mapInArrow(hash_ends, "key binary, ends_sha256 string"), "key", "left"))
     children = whole.groupBy(F.col("parent_key").alias("key")).agg(F.count("*").alias("more"))

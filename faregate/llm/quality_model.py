@@ -27,7 +27,7 @@ from faregate.llm.texts import add_columns
 MEASURES = (
     "log_words", "word_length", "distinct_words", "repeated_next_words", "capitals", "digits", "symbols",
     "exclamation_marks", "sentence_ends", "beyond_ascii", "words_a_line", "repeated_lines",
-)
+)
 SYMBOLS = b"#*$%&|<>@\\^_`{}~=+/"
 SAMPLE_ROWS = 12_000  # about so many labelled texts are read
 BINS, PAIR_BINS, PAIRS = 32, 8, 6
@@ -47,7 +47,7 @@ def measure(text: str | None) -> list[float]:
     return [
         np.log1p(len(words)), len(raw) / n, len(set(window)) / max(len(window), 1), sum(map(eq, words, words[1:])) / n, capitals / max(capitals + small, 1), int(counts[48:58].sum()) / size,
         total(SYMBOLS) / n, total(b"!") / n, total(b".?!") / n, int(counts[128:].sum()) / size, n / max(len(lines), 1), 1 - len(set(lines)) / max(len(lines), 1),
-    ]
+    ]
 
 
 class Model(NamedTuple):
