@@ -45,7 +45,7 @@ def summarize(rows: DataFrame, columns: list[str], delivery: str = "delivery_id"
             F.lit(i).alias("position"), F.lit(name).alias("column_name"), F.col("rows").alias("delivered_rows"), F.col(f"n{i}").alias("present"),
             typed_value(F.col(f"low{i}"), type_).alias("low"), typed_value(F.col(f"high{i}"), type_).alias("high"),
             *(m.alias(a) for m, a in zip(moments, ("mean", "squares", "quantile_sketch"), strict=True)), F.col(f"seen{i}").alias("distinct_sketch"),
-        ))
+        ))
     wide = rows.groupBy(F.col(delivery).cast("bigint").alias("delivery")).agg(*aggs)
     names = [field.split(" ")[0] for field in SUMMARY_SCHEMA.split(", ")]
     return wide.select("delivery", "started", F.inline(F.array(*entries))).select(names)
@@ -63,7 +63,7 @@ def running_profile(summaries: DataFrame) -> DataFrame:
         total("delivered_rows").alias("row_count"), total("present").alias("n"), F.min("low").over(so_far).alias("low"), F.max("high").over(so_far).alias("high"),
         total(F.col("present") * off).alias("first"), total(F.col("squares") + F.col("present") * off * off).alias("second"),
         F.hll_union_agg("distinct_sketch").over(so_far).alias("seen"), F.kll_merge_agg_double("quantile_sketch").over(so_far).alias("ranks"),
-    )
+    )
     n, numeric = F.col("n"), (F.col("n") > 0) & F.col("shift").isNotNull()
     spread = F.sqrt(F.greatest(F.col("second") - F.col("first") * F.col("first") / n, F.lit(0.0)) / n)
     return sums.select(
@@ -73,4 +73,4 @@ def running_profile(summaries: DataFrame) -> DataFrame:
         F.when(numeric, F.col("shift") + F.col("first") / n).alias("avg"),
         F.when(numeric, F.kll_sketch_get_quantile_double("ranks", F.lit(0.5))).alias("median"),
         F.when(numeric, spread).alias("std_dev_population"),
-    )
+    )

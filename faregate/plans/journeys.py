@@ -67,7 +67,7 @@ def linked_journeys(stg: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) ->
     return journeys.select(
         F.col("first.transaction_id").alias("first_transaction_id"), "card_id", F.col("first.tap_in_timestamp").alias("started_at"),
         F.col("first.tap_in_id").alias("origin_id"), F.col("last.tap_out_id").alias("destination_id"), "trips", "revenue",
-    )
+    )
 
 
 def bridge_corridor_station(stg: DataFrame) -> DataFrame:

@@ -243,7 +243,7 @@ def failing_trips(audits: Sequence[tuple[Rule, DataFrame]], spark: SparkSession)
         return rows.select(
             F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(rule.model).alias("model"), F.lit(rule.column_name).alias("column_name"),
             own("card_id", "bigint"), own("transaction_id", "string"), F.col(rule.column_name).cast("string").alias("offending_value"),
-        )
+        )
 
     return union_of([listed(*a) for a in audits], spark, FAILING_TRIPS_SCHEMA)
 
