@@ -26,6 +26,16 @@ def test_learns_an_interaction():
     assert np.isclose(model.logits(measures[:1])[0], plain)
 
 
+def test_every_part_of_a_long_text_counts():
+    """Two texts that begin alike; one goes on with new words, the other repeats a few."""
+    start = [f"word{i:04}" for i in range(600)]
+    at = quality_model.MEASURES.index("distinct_words")
+    share = lambda rest: quality_model.measure(" ".join(start + rest))[at]
+    assert share([]) == share([f"more{i:04}" for i in range(900)]) == 1
+    assert share(["same", "again"] * 450) < 0.5
+    assert 0.9 < share(["same"] * 90) < 1  # the end of the text, shorter than a window
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").withColumns({"Quality": F.lit("x"), "label": F.lit("x")})
     none = spark.createDataFrame([(0, 1), (None, 1), (3, None)], "doc_id long, quality int")
