@@ -3,7 +3,8 @@
 A trip's newest version, by its number of arrival, replaces the ones before: its
 old fare and day are taken out and the new ones go in. For that the stream
 keeps, for each trip, the number, day and fare of the version that counts. An
-older version that comes late changes nothing.
+older version that comes late changes nothing. Trips are kept in a fixed number
+of buckets, by a hash of their codes, so that each call compares many trips at once.
 
 Each batch stores only its changes by day, in a folder of its own, so a batch
 that is repeated after a failure replaces its own changes. The running result
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,39 +29,55 @@ from faregate.streaming.landing import ANY_FILE_AGE
 from faregate.streaming.revenue import ROCKSDB_STATE_STORE, state_store
 
 FEED_SCHEMA = "arrival_no bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-STATE_SCHEMA = "arrival_no bigint, date_key date, fare bigint"
 CHANGES_SCHEMA = "date_key date, revenue bigint, trips bigint"
+BUCKETS = 1024
+VERSION_COLUMNS = {"transID": pa.string(), "arrival_no": pa.int64(), "day": pa.int32(), "fare": pa.int64()}
 
 
 def trip_versions(deliveries: DataFrame) -> DataFrame:
-    """What counts of each delivered row: a missing card or tap-in time leaves it without a day."""
+    """What counts of each delivered row: a missing card or tap-in time leaves it without a day, a number since 1970."""
     counts = F.col("payCardID").isNotNull()
     return deliveries.where(F.col("transID").isNotNull()).select(
-        "transID", "arrival_no", F.when(counts, calendar_day("tapInTime")).alias("date_key"), whole_amount("payAmount").cast("bigint").alias("fare")
+        "transID", "arrival_no", F.when(counts, F.unix_date(calendar_day("tapInTime"))).alias("day"), whole_amount("payAmount").cast("bigint").alias("fare")
     )
 
 
-def changes_of_trip(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace the version that counts if a newer one came, and give the difference by day."""
-    known = state.get if state.exists else None
-    newest = known
-    for rows in versions:
-        for version in rows[["arrival_no", "date_key", "fare"]].itertuples(index=False, name=None):
-            if newest is None or version[0] > newest[0]:
-                newest = version
-    if newest is known:
+def pack(versions: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(versions, pa.schema(VERSION_COLUMNS), preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(stored).read_pandas()
+
+
+def changes_of_bucket(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replace the versions that count where newer ones came, and give the differences by day."""
+    known = unpack(state.get[0]) if state.exists else None
+    newest = None if known is None else known.assign(came=False)
+    for rows in deliveries:
+        versions = pd.concat([newest, rows[[*VERSION_COLUMNS]].assign(came=True)], ignore_index=True)
+        newest = versions.sort_values("arrival_no", ascending=False, kind="stable").drop_duplicates("transID")
+    if newest is None or not newest["came"].any():
         return
-    day = None if pd.isna(newest[1]) else newest[1]
-    state.update((int(newest[0]), day, int(newest[2])))
-    changes = [(known[1], -known[2], -1)] if known and known[1] is not None else []
-    changes += [(day, int(newest[2]), 1)] if day is not None else []
-    if changes:
-        yield pd.DataFrame(changes, columns=["date_key", "revenue", "trips"])
+    state.update((pack(newest[[*VERSION_COLUMNS]]),))
+    changes = [newest[newest["came"]].assign(trips=1)]
+    if known is not None:
+        gone = known[known["transID"].isin(changes[0]["transID"])]
+        changes.append(gone.assign(fare=-gone["fare"], trips=-1))
+    found = pd.concat(changes)[["day", "fare", "trips"]].dropna().astype("int64").groupby("day", as_index=False).sum()
+    if len(found):
+        yield found
 
 
 def revenue_changes(deliveries: DataFrame) -> DataFrame:
     """A stream of changes in income and trips by day, from a stream of delivered trip versions."""
-    return trip_versions(deliveries).groupBy("transID").applyInPandasWithState(changes_of_trip, CHANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    versions = trip_versions(deliveries).withColumn("bucket", F.pmod(F.xxhash64("transID"), F.lit(BUCKETS)))
+    changes = versions.groupBy("bucket").applyInPandasWithState(changes_of_bucket, "day bigint, fare bigint, trips bigint", "versions binary", "append", GroupStateTimeout.NoTimeout)
+    return changes.select(F.date_from_unix_date(F.col("day").cast("int")).alias("date_key"), F.col("fare").alias("revenue"), "trips")
 
 
 def by_day(changes: DataFrame) -> DataFrame:

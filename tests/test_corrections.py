@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faregate.plans import jobs
-from faregate.streaming.corrections import FEED_SCHEMA, run_revenue_corrections
+from faregate.streaming.corrections import BUCKETS, FEED_SCHEMA, by_day, revenue_changes, run_revenue_corrections
 
 from conftest import duckdb_result, rows_of
 
@@ -44,3 +44,16 @@ def test_a_moved_trip_leaves_its_day(spark, scratch):
     assert deliver((1, "A", 1, "2023-04-01", 3500.9), (5, "B", 1, "2023-04-01", None), (6, None, 1, "2023-04-01", 9.0)) == [("2023-04-01", 3500, 2)]
     assert deliver((7, "A", 1, "2023-04-02", 2000.0), (4, "B", 1, "2023-04-01", 99.0)) == [("2023-04-01", 0, 1), ("2023-04-02", 2000, 1)]
     assert deliver((8, "B", None, "2023-04-01", 5.0)) == [("2023-04-02", 2000, 1)]
+
+
+def test_state_is_kept_for_many_trips_at_once(spark, scratch):
+    """Made-up trips: far more than there are buckets."""
+    columns = [f.split(" ") for f in FEED_SCHEMA.split(", ")]
+    values = {"arrival_no": F.col("id"), "transID": F.concat(F.lit("T"), "id"), "payCardID": F.col("id"), "payAmount": F.lit(2.0), "tapInTime": F.lit("2023-04-01")}
+    spark.range(3 * BUCKETS).select(*[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in columns]).write.parquet(f"{scratch}/s")
+    changes = revenue_changes(spark.readStream.schema(FEED_SCHEMA).parquet(f"{scratch}/s"))
+    found = []
+    query = changes.writeStream.foreachBatch(lambda batch, _: found.extend(by_day(batch).collect())).option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [(r.revenue, r.trips) for r in found] == [(6 * BUCKETS, 3 * BUCKETS)]
+    assert sum(s.numRowsTotal for s in query.lastProgress.stateOperators) <= BUCKETS
