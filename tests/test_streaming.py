@@ -106,3 +106,20 @@ def test_files_dated_long_ago_are_loaded(spark, data_dir, scratch):
     assert counts == [1, 2]
     batch = daily_revenue_updates(spark.read.parquet(f"{scratch}/chunks"))
     assert rows_of(revenue.collect()) == rows_of(batch.collect())
+
+
+def test_parsing_is_prepared_once_for_all_batches(spark, data_dir, scratch, monkeypatch):
+    import os
+
+    from faregate.sources import landed
+
+    made = []
+    parse = landed.parse_typed
+    monkeypatch.setattr(landed, "parse_typed", lambda *args: made.append(1) or parse(*args))
+    os.makedirs(f"{scratch}/landing")
+    for n in (1, 2):  # the same lines as two files
+        with open(f"{scratch}/landing/{n}.csv", "w") as f:
+            f.write(",".join(RAW_COLUMNS) + "\n" + "," * (len(RAW_COLUMNS) - 1) + "\n")
+    found = run_landed_ingest(spark, f"{scratch}/landing", f"{scratch}/b", f"{scratch}/q", f"{scratch}/c", max_files_per_trigger=1)
+    assert found.count() == 2 and found.schema.names == RAW_COLUMNS
+    assert len(made) == len(RAW_COLUMNS)
