@@ -85,6 +85,17 @@ def test_records_round_trip_in_order(spark, scratch):
     assert ids == sorted(ids, key=lambda i: (i is not None, i))
 
 
+def test_records_have_the_tokenizers_ids_for_letters_that_change_with_case(spark, scratch):
+    """Made-up texts. The lower case of "İ" is a letter and an accent, which is a word's end of its own."""
+    from tokenizers import Tokenizer
+
+    texts = ["İstanbul ŁÓDŹ", "İ, Łódź, aİ. b,c. d_, ''.", "l'été, À. ½, x5. 's, end."]
+    exact = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    index = records.write_tokens(documents(spark, texts), f"{TOKENIZERS}/word_bpe_49k.json", f"{scratch}/records", end_id=1)
+    written = [np.frombuffer(r.ids, "<u4").tolist() for r in records.read_tokens(index, f"{scratch}/records").collect()]
+    assert sorted(written) == sorted(exact.encode(t, add_special_tokens=False).ids + [1] for t in texts)
+
+
 def test_a_damaged_record_is_noticed():
     record = records.frame(b"12345678")
     assert records.unframe(record) == b"12345678"
