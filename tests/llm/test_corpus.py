@@ -7,9 +7,12 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ import corpus_pipeline
 from faregate.llm import boilerplate, byte_bpe, decontamination, jobs, language, quality, records, repeats, simhash, token_counts, toxicity
 from faregate.llm.components import connected
 from faregate.llm.suffixes import suffix_array
+from faregate.llm.texts import slices
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "a", "  two  spaces ", "line\nline\n\nline", "Ünï çödé 日本 👍🏽 'll it's", "x" * 30_000, "<|endoftext|> ▁ <s>", "tab\tand\r\nend", "same text", "same text"]
@@ -71,6 +75,21 @@ def test_byte_token_job_covers_the_offsets(spark, scratch):
         assert (r.starts_sha256, r.ends_sha256) == (digest(a for a, _ in offsets), digest(b for _, b in offsets))
 
 
+def test_decoding_many_tokens_takes_little_memory():
+    """Made-up ids: a million tokens of four bytes, in rows of a thousand."""
+    joined, start, size = np.frombuffer(b"word", np.uint8), np.zeros(1, np.int64), np.full(1, 4)
+    ids = pa.ListArray.from_arrays(pa.array(range(0, 1_000_001, 1000), pa.int32()), pa.array(np.zeros(1_000_000, np.int32)))
+    batch = pa.RecordBatch.from_arrays([ids], names=["token_ids"])
+    tracemalloc.start()
+    try:
+        for part in slices(batch, 0, byte_bpe.DECODED_AT_ONCE):
+            found = byte_bpe.decode_ids(SimpleNamespace(value=(joined, start, size)), part.column(0))[0]
+            assert found[0].as_py() == b"word" * 1000
+        assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_records_round_trip_in_order(spark, scratch):
     from tokenizers import Tokenizer
 
