@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import resource
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ def test_a_run_of_ten_megabytes_takes_little_memory():
     assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 300_000  # KB
 
 
+def test_segments_are_listed_without_their_texts():
+    batch = pa.RecordBatch.from_pydict({"key": [1, 2], "check": [3, 4], "text": ["ab" * 300, None]})
+    (listed,) = repeats.list_segments(400, [batch])
+    assert listed.schema.names == ["key", "check", "segments"]
+    assert [sum(s["times"] * s["windows"] for s in row) for row in listed.column(2).to_pylist()] == [201, 0]
+
+
 @pytest.mark.parametrize("text", ["", "one", "One two", "a b c d a b c é", "x " * 500 + " y"])
 def test_fingerprints_equal_a_plain_count_of_bits(text):
     words = "".join(c.lower() if c.isascii() else c for c in text).split(" ")
