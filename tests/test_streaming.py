@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from faregate.plans import jobs
-from faregate.plans.transit import RAW_COLUMNS
+from faregate.plans.transit import RAW_COLUMNS, RAW_SCHEMA
 from faregate.sources.landed import load_lines
 from faregate.streaming.landing import read_quarantine, run_landed_ingest
-from faregate.streaming.revenue import daily_revenue_updates, run_daily_revenue
+from faregate.streaming.revenue import ROCKSDB_STATE_STORE, STATE_STORE_SETTING, daily_revenue_updates, run_daily_revenue, state_store
 
 from conftest import rows_of
 
@@ -41,6 +42,23 @@ def test_stream_revenue_resumes_without_double_counting(spark, data_dir, scratch
     assert rows_of(final.collect()) == rows_of(batch.collect()) == rows_of(again.collect())
 
 
+def test_batches_add_only_their_changes_to_the_checkpoint(spark, scratch):
+    values = {"transID": F.col("id").cast("string"), "payCardID": F.col("id") % 7, "tapInTime": F.timestamp_seconds(F.col("id") * 7200), "payAmount": F.lit(3.0)}
+    taps = spark.range(60).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA)).coalesce(1)
+    source, checkpoint = f"{scratch}/source", f"{scratch}/ckpt"
+    taps.where("transID < 20").write.parquet(source)
+    with state_store(spark, ROCKSDB_STATE_STORE):
+        spark.conf.unset("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled")
+        run_daily_revenue(spark, source, checkpoint, f"{scratch}/out", state_provider=None)  # begun with whole copies
+    taps.where("transID < 40").write.mode("append").parquet(source)
+    run_daily_revenue(spark, source, checkpoint, f"{scratch}/out")
+    taps.write.mode("append").parquet(source)
+    result = run_daily_revenue(spark, source, checkpoint, f"{scratch}/out")
+    assert rows_of(result.collect()) == rows_of(daily_revenue_updates(taps).collect())
+    assert {p.stem for p in Path(checkpoint).glob("state/*/*/*.zip")} == {"1"}
+    assert spark.conf.get(STATE_STORE_SETTING, None) != ROCKSDB_STATE_STORE
+
+
 def land(spark, data_dir: str, landing: str) -> list[str]:
     """Write each landed file of the lines table as a real file; return their paths."""
     lines = spark.read.parquet(f"{data_dir}/sf0.001/tap_lines.parquet").orderBy("file_name", "line_no").collect()
